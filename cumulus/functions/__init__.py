@@ -1,5 +1,6 @@
 """Column expressions shared by the operators."""
 
+from cumulus.functions.arrays import nth
 from cumulus.functions.bits import (WEEK_MASK, YESTERDAY_MASK, all_bits, any_bits, bit_string,
                                     dates_mask, mask_dates)
 from cumulus.functions.json import json_object
@@ -12,6 +13,6 @@ from cumulus.functions.timestamps import EVENT_TIME_PATTERN, event_day, parse_ev
 __all__ = [
     "EVENT_TIME_PATTERN", "WEEK_MASK", "YESTERDAY_MASK", "all_bits", "any_bits", "bit_string",
     "classify", "clean_browser", "dates_mask", "display_name", "duration_seconds", "event_day",
-    "floor_div", "half_up_ratio", "height_inches", "json_object", "mask_dates", "parse_event_time",
+    "floor_div", "half_up_ratio", "height_inches", "json_object", "nth", "mask_dates", "parse_event_time",
     "quality_class", "scoring_class", "whole_number",
 ]
