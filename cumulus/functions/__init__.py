@@ -7,11 +7,12 @@ from cumulus.functions.json import json_object
 from cumulus.functions.numbers import floor_div, half_up_ratio
 from cumulus.functions.text import (clean_browser, display_name, duration_seconds, height_inches,
                                     whole_number)
+from cumulus.functions.text import WHOLE_NUMBER_PATTERN
 from cumulus.functions.tiers import classify, quality_class, scoring_class
 from cumulus.functions.timestamps import EVENT_TIME_PATTERN, event_day, ntz_micros, parse_event_time
 
 __all__ = [
-    "EVENT_TIME_PATTERN", "WEEK_MASK", "YESTERDAY_MASK", "all_bits", "any_bits", "bit_string",
+    "EVENT_TIME_PATTERN", "WHOLE_NUMBER_PATTERN", "WEEK_MASK", "YESTERDAY_MASK", "all_bits", "any_bits", "bit_string",
     "classify", "clean_browser", "dates_mask", "display_name", "duration_seconds", "event_day",
     "floor_div", "half_up_ratio", "height_inches", "json_object", "nth", "ntz_micros", "mask_dates", "parse_event_time",
     "quality_class", "scoring_class", "whole_number",
