@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.functions import clean_browser, parse_event_time
+from cumulus.functions import EVENT_TIME_PATTERN, clean_browser, parse_event_time
 
 
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,10 +18,13 @@ def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def typed_hits(web_events: DataFrame) -> DataFrame:
     """Valid page hits with a parsed ``event_time`` and its ``event_date``.
 
-    Exact repeats stay: downstream hit counts include them.
+    Exact repeats stay: downstream hit counts include them.  The layout test
+    is a filter of its own, so the optimizer evaluates the regular expression
+    once per row even after it pushes later conditions on the parsed time
+    down to the scan; those conditions then repeat only the cheap cast.
     """
-    ts = parse_event_time("event_time")
-    return (web_events
+    ts = F.col("event_time").try_cast("timestamp_ntz")
+    return (web_events.where(F.col("event_time").rlike(EVENT_TIME_PATTERN))
             .select("user_id", "device_id", "referrer", "host", "url", ts.alias("event_time"))
             .where(F.col("event_time").isNotNull())
             .withColumn("event_date", F.to_date("event_time")))

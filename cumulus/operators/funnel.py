@@ -6,7 +6,7 @@ hit learns how many hits (and how many target hits) follow it:
 
 * per ``(user, day, minute)`` the hits are counted, and a window over the
   at most 1,440 minutes of a user-day gives the counts in later minutes;
-* within a minute a range window counts the strictly later hits.
+* within a minute a running count gives the strictly later hits.
 
 So no group is larger than one user's hits in one minute, however many hits
 a single account (a crawler) produces in a day, and the work is linear in
@@ -18,38 +18,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.functions import ntz_micros
-
-MICROS_PER_MINUTE = 60_000_000
-
-
 def funnel_hits(hits: DataFrame, urls=None) -> DataFrame:
     """Hits with a user, distinct in ``(user_id, url, event_time)``."""
     rows = hits.where(F.col("user_id").isNotNull())
     if urls is not None:
         rows = rows.where(F.col("url").isin(*urls))
-    return (rows.select("user_id", "url", "event_time", "event_date").distinct()
-            .withColumn("ts", ntz_micros("event_time")))
+    return rows.select("user_id", "url", "event_time", "event_date").distinct()
 
 
 def later_hit_counts(hits: DataFrame, target: str) -> DataFrame:
-    """Per hit: ``later_hits`` and ``later_targets`` strictly after it that day."""
+    """Per hit: ``later_hits`` and ``later_targets`` strictly after it that day.
+
+    Within a minute, a running count up to and including the hit's time
+    (equal times are peers of the frame) is subtracted from the minute's
+    total, so hits at the same instant never count each other.
+    """
     day = ["user_id", "event_date"]
+    minute_of_day = F.hour("event_time") * 60 + F.minute("event_time")
     is_target = (F.col("url") == F.lit(target)).cast("long")
-    rows = hits.withColumns({"minute": F.floor(F.col("ts") / MICROS_PER_MINUTE), "_t": is_target})
-    minutes = rows.groupBy(*day, "minute").agg(F.count(F.lit(1)).alias("_n"), F.sum("_t").alias("_nt"))
-    after = Window.partitionBy(*day).orderBy("minute").rowsBetween(1, Window.unboundedFollowing)
-    minutes = minutes.select(*day, "minute", F.sum("_n").over(after).alias("_n_after"),
-                             F.sum("_nt").over(after).alias("_t_after"))
-    within = Window.partitionBy(*day, "minute").orderBy("ts").rangeBetween(1, Window.unboundedFollowing)
-    rows = rows.select(*day, "minute", "url", "ts",
-                       F.count(F.lit(1)).over(within).alias("_n_in"),
-                       F.sum("_t").over(within).alias("_t_in"))
+    rows = hits.withColumns({"minute": minute_of_day, "_t": is_target})
+    minutes = rows.groupBy(*day, "minute").agg(F.count(F.lit(1)).alias("_n_min"), F.sum("_t").alias("_t_min"))
+    # the frame grows from the end of the day (descending minutes, preceding
+    # rows), which Spark evaluates incrementally
+    after = Window.partitionBy(*day).orderBy(F.col("minute").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select(*day, "minute", "_n_min", "_t_min",
+                             F.sum("_n_min").over(after).alias("_n_after"),
+                             F.sum("_t_min").over(after).alias("_t_after"))
+    upto = Window.partitionBy(*day, "minute").orderBy("event_time")
+    rows = rows.select(*day, "minute", "url", F.count(F.lit(1)).over(upto).alias("_n_upto"),
+                       F.sum("_t").over(upto).alias("_t_upto"))
     joined = rows.join(minutes, [*day, "minute"])
     return joined.select(
-        *day, "url", "ts",
-        (F.col("_n_in") + F.coalesce("_n_after", F.lit(0))).alias("later_hits"),
-        (F.coalesce("_t_in", F.lit(0)) + F.coalesce("_t_after", F.lit(0))).alias("later_targets"))
+        *day, "url",
+        (F.col("_n_min") - F.col("_n_upto") + F.coalesce("_n_after", F.lit(0))).alias("later_hits"),
+        (F.col("_t_min") - F.col("_t_upto") + F.coalesce("_t_after", F.lit(0))).alias("later_targets"))
 
 
 def _rate(per_user: DataFrame, keys, min_hits: int) -> DataFrame:
