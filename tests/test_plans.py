@@ -32,8 +32,8 @@ def test_scd_backfill_shuffles_once(spark):
     snaps = spark.createDataFrame([("k", p, "A") for p in range(1, 5)], "k string, p int, v string")
     df = scd.scd2_backfill(snaps, ["k"], "p", ["v"], through=4)
     df.collect()
-    plan = _plan(df)
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 1, final
 
 
 def test_filters_reach_the_scan(spark, sf0001):
