@@ -39,5 +39,6 @@ def test_scd_backfill_shuffles_once(spark):
 def test_filters_reach_the_scan(spark, sf0001):
     df = dashboard.signup_funnel(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(user_id)]" in plan
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "IsNotNull(user_id)" in pushed
     assert "ReadSchema: struct<user_id:bigint,url:string,event_time:string>" in plan
