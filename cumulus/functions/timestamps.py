@@ -29,11 +29,3 @@ def event_day(text: Column | str) -> Column:
     """Calendar day of a valid event time, else NULL."""
     return F.to_date(parse_event_time(text))
 
-
-def ntz_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, independent of the session zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    day = F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000
-    clock = (F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
-             + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
-    return day + clock

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.functions import (display_name, duration_seconds, height_inches, whole_number)
+from cumulus.functions import display_name, duration_seconds, height_inches, whole_number
 from cumulus.operators import quality
 from cumulus.operators.cleaning import devices_dimension as build_devices
 from cumulus.operators.cleaning import drop_copies, invalid_hits, typed_hits
 from cumulus.plans.common import VALID_HITS_CTE, store_for
 from cumulus.sources import TableStore, read_source
-from cumulus.sources.schemas import (ACTOR_FILMS, GAME_DETAILS, HITS, PLAYER_SEASONS, SOURCE_KEYS,
-                                     WEB_EVENTS)
+from cumulus.sources.schemas import ACTOR_FILMS, GAME_DETAILS, HITS, PLAYER_SEASONS, SOURCE_KEYS
 
 
 def web_events_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -27,6 +27,8 @@ class TableStore:
     # writing -----------------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Replace the whole table."""
+        if partition_by:
+            df = df.hint("rebalance", partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -34,10 +36,12 @@ class TableStore:
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
         """Replace only the partitions that ``df`` contains."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(self.path(name)))
+        (df.hint("rebalance", partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name)))
 
     def append(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
+        if partition_by:
+            df = df.hint("rebalance", partition_by)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(partition_by)

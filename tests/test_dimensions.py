@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cumulus.operators import cumulative as cum
 from cumulus.operators import scd
