@@ -73,8 +73,13 @@ def weekly_growth_churn_variant(spark: SparkSession, data_dir: str, through=None
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, through=None) -> DataFrame:
-    """Active share by date, signup weekday and days since signup."""
-    return gr.cohort_retention(growth_rows(spark, data_dir, through))
+    """Active share by date, signup weekday and days since signup.
+
+    Computed from active days directly; it equals grouping the growth rows
+    (``operators.growth.cohort_retention``) without building them.
+    """
+    user_days = _user_days(spark, data_dir)
+    return gr.cohort_retention_from_days(user_days, _end(user_days, through))
 
 
 def lifecycle_state_counts(spark: SparkSession, data_dir: str, through=None) -> DataFrame:

@@ -54,3 +54,11 @@ def test_repeated_steps_equal_backfill(spark):
         steps.extend(prev.collect())
     back = gr.growth_accounting_backfill(days, end).collect()
     assert sorted(map(tuple, steps)) == sorted(map(tuple, back))
+
+
+def test_retention_from_days_equals_grouped_growth_rows(spark, sf0001):
+    user_days = plans._user_days(spark, sf0001)
+    end = plans._end(user_days, None)
+    direct = gr.cohort_retention_from_days(user_days, end).collect()
+    grouped = gr.cohort_retention(gr.growth_accounting_backfill(user_days, end)).collect()
+    assert sorted(map(tuple, direct)) == sorted(map(tuple, grouped))
