@@ -13,29 +13,27 @@ rather than the whole chain.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.operators.components import link_components
+
 
-def connected_components(members: DataFrame, node: str, group: str, max_iterations: int = 200) -> DataFrame:
+def connected_components(members: DataFrame, node: str, group: str) -> DataFrame:
     """Smallest reachable node id per node, through shared groups, with component sizes.
 
-    ``members`` holds ``(node, group)`` rows.  Each iteration moves labels
-    node -> group -> node, taking minima; it stops when no label changes.
+    ``members`` holds ``(node, group)`` rows.  Linking each member of a group to
+    the group's smallest member connects the same nodes as linking all pairs.
     """
     m = members.select(node, group).distinct().checkpoint()
-    labels = m.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_iterations):
-        per_group = m.join(labels, node).groupBy(group).agg(F.min("label").alias("_g"))
-        new = (m.join(per_group, group).groupBy(node).agg(F.min("_g").alias("label"))).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), node).where(F.col("n.label") != F.col("o.label")).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component_id"), "component_size")
+    smallest = m.groupBy(group).agg(F.min(node).alias("_first"))
+    linked = link_components(m.join(smallest, group).select(node, "_first"), node, "_first")
+    labels = (m.select(node).distinct().join(linked.withColumnRenamed("node", node), node, "left")
+              .select(node, F.coalesce("component", node).alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select(node, "component_id", "component_size")
 
 
 def undirected_pairs(members: DataFrame, node: str, group: str) -> DataFrame:
@@ -47,23 +45,25 @@ def undirected_pairs(members: DataFrame, node: str, group: str) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str, damping: float = 0.85,
-             tolerance: float = 1e-5, max_iterations: int = 500) -> DataFrame:
+             tolerance: float = 1e-5) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
     ``edges`` lists each undirected link in both directions.  Iterates until
     the largest change of any rank relative to its value is below
     ``tolerance`` (the remaining error is then below ``tolerance * damping /
     (1 - damping)``); ranks sum to 1.  One small aggregate per iteration
-    returns both the convergence measure and the next dangling mass.
+    returns both the convergence measure and the next dangling mass.  Every
+    iteration shrinks the error by ``damping``, so the loop always ends.
     """
     nodes = nodes.select(F.col(node).alias("id")).distinct().checkpoint()
+    edges = edges.checkpoint()
     n = nodes.count()
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     out = edges.join(degree, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint()
     has_links = degree.select(F.col("src").alias("id"), F.lit(True).alias("_linked"))
     rank = nodes.withColumn("rank", F.lit(1.0 / n)).join(has_links, "id", "left").checkpoint()
     dangling = rank.where(F.col("_linked").isNull()).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    while True:
         spread = out.join(rank.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("_in"))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -81,14 +81,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str, damping: float = 0.8
     return rank.select(F.col("id").alias(node), "rank")
 
 
-def hop_distances(members: DataFrame, node: str, group: str, source, max_hops: int = 1000) -> DataFrame:
+def hop_distances(members: DataFrame, node: str, group: str, source) -> DataFrame:
     """Breadth-first hop counts from ``source`` through shared groups (source at 0)."""
     m = members.select(node, group).distinct().checkpoint()
     visited = m.where(F.col(node) == F.lit(source)).select(node).distinct().withColumn("hops", F.lit(0))
     visited = visited.checkpoint()
     frontier = visited.select(node)
     used_groups = m.limit(0).select(group)
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):  # ends when nobody new is reached
         groups = m.join(frontier, node).select(group).distinct().join(used_groups, group, "left_anti")
         groups = groups.checkpoint()
         reached = (m.join(groups, group).select(node).distinct()

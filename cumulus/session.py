@@ -10,6 +10,7 @@ because a machine-local folder would not survive an executor loss.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -54,7 +55,7 @@ def shared_root(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(os.path.join(root, "lineage"))
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="cumulus-")
     spark.conf.set(_LOCAL_ROOT_KEY, root)
