@@ -60,7 +60,7 @@ def scores(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.sum(F.when(known, F.col("n") * F.log(F.col("seen") - F.col("n")))
                                           .otherwise(0.0)).alias("logs")))
     words = terms.groupBy(F.col("second").alias("word")).agg(F.sum("n").alias("uses"))
-    total = docs.agg(F.sum(F.size(F.split(F.trim("text"), r"\s+")))).first()[0] or 1
+    total = docs.agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0] or 1
     use = F.log(F.greatest(F.col("uses") - F.col("n"), F.lit(0.5)))
     part = F.when(F.col("known"), F.col("logs") - F.col("n") * F.log(F.greatest("uses", F.lit(1)))).otherwise(
         F.col("n") * (use + math.log(backoff / total)))
