@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 
@@ -53,7 +54,7 @@ def sentence_features(sentence: str) -> set[str]:
     return words | {w[:_STEM] + "*" for w in words if len(w) > _STEM}
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 8000,
+def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 4000,
                     max_chars: int = 20_000) -> list[tuple[str, int]]:
     """A repeatable sample of (text, toxic) pairs, spread over all labelled documents.
 
@@ -81,29 +82,30 @@ def fit(sample: list[tuple[str, int]], min_documents: int = 4, rounds: int = 60,
     if len(set(labels)) < 2:
         rate = (labels.sum() + 0.5) / (len(labels) + 1.0)
         return ToxicityModel({}, math.log(rate / (1 - rate)))
-    bags = [[sentence_features(text[a:b]) for a, b in sentence_spans(text)] for text, _ in sample]
-    seen = Counter(w for bag in bags for w in set().union(*bag))
+    texts = [text for text, _ in sample]
+    seen: Counter[str] = Counter()
+    for text in texts:
+        seen.update(sentence_features(text))
     vocabulary = sorted(w for w, n in seen.items() if n >= min_documents)
-    weights, _ = _ascend(bags, labels, vocabulary, rounds, shrink)
+    del seen  # most words are rare and only take memory from here on
+    weights, _ = _ascend(texts, labels, vocabulary, rounds, shrink)
     vocabulary = [w for w, x in zip(vocabulary, weights) if x]
-    weights, bias = _ascend(bags, labels, vocabulary, 3 * rounds, 0.0)
+    weights, bias = _ascend(texts, labels, vocabulary, 3 * rounds, 0.0)
     return ToxicityModel(dict(zip(vocabulary, map(float, weights))), bias)
 
 
-def _ascend(bags: list[list[set[str]]], labels: np.ndarray, vocabulary: list[str], rounds: int,
+def _ascend(texts: list[str], labels: np.ndarray, vocabulary: list[str], rounds: int,
             shrink: float) -> tuple[np.ndarray, float]:
     """Proximal gradient ascent on the noisy-or likelihood of the document labels."""
     number = {w: i for i, w in enumerate(vocabulary)}
-    words, owners, documents = [], [], []
-    for d, bag in enumerate(bags):
-        for sentence in bag:
-            known = [number[w] for w in sentence if w in number]
-            words += known
-            owners += [len(documents)] * len(known)
+    words, owners, documents = array("i"), array("i"), array("i")
+    for d, text in enumerate(texts):
+        for start, end in sentence_spans(text):
+            known = sorted(number[w] for w in sentence_features(text[start:end]) if w in number)
+            words.extend(known)
+            owners.extend([len(documents)] * len(known))
             documents.append(d)
-    words, owners, documents = (np.array(x, dtype=np.int64) for x in (words, owners, documents))
-    order = np.lexsort((words, owners))  # sets have no order, sums of floats do
-    words, owners = words[order], owners[order]
+    words, owners, documents = (np.array(x, dtype=np.intc) for x in (words, owners, documents))
     weights, bias = np.zeros(len(vocabulary)), -9.0
     speed, bias_speed = np.full(len(vocabulary), 1e-8), 1e-8
     for _ in range(rounds):
