@@ -16,6 +16,7 @@ them on a document's probabilities gives its rate without any join.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +27,15 @@ from cumulus.session import shared_root
 _BINS = 16
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` names it often."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def text_features(text: Column) -> dict[str, Column]:
     """Coarse features (0 to 15 each) of a text: make-up of its characters, repetition and length."""
     size = F.greatest(F.length(text), F.lit(1))
-    words = F.split(text, r"\s+")
+    distinct = _once(F.split(text, r"\s+"), lambda words: F.size(F.array_distinct(words)) / F.size(words))
 
     def binned(share: Column) -> Column:
         return F.least(F.floor(share * _BINS), F.lit(_BINS - 1)).cast("int")
@@ -37,7 +43,7 @@ def text_features(text: Column) -> dict[str, Column]:
     return {
         "marks": binned(2 * F.regexp_count(text, F.lit(r"[^\p{L}\s]")) / size),
         "capitals": binned(F.regexp_count(text, F.lit(r"\p{Lu}")) / size),
-        "distinct": binned(F.size(F.array_distinct(words)) / F.size(words)),
+        "distinct": binned(distinct),
         "length": F.least(F.floor(F.log2(size)), F.lit(_BINS - 1)).cast("int"),
     }
 
@@ -65,12 +71,16 @@ class Mix:
 
     def posteriors(self, features: Column) -> Column:
         """Probability of each domain, in the order of ``domains``."""
-        logs = []
-        for k, prior in enumerate(self.prior):
-            parts = [F.get(F.array(*map(F.lit, table[k])), features[name]) for name, table in self.tables.items()]
-            logs.append(sum(parts, F.lit(prior)))
-        odds = [sum((F.exp(F.least(other - own, F.lit(50.0))) for other in logs), F.lit(0.0)) for own in logs]
-        return F.array(*(1 / total for total in odds))
+        def logs(own: Column) -> Column:
+            return F.array(*(sum((F.get(F.array(*map(F.lit, table[k])), own[name]) for name, table in self.tables.items()),
+                                 F.lit(prior)) for k, prior in enumerate(self.prior)))
+
+        def shares(log: Column) -> Column:
+            places = [F.get(log, F.lit(k)) for k in range(len(self.prior))]
+            return F.array(*(1 / sum((F.exp(F.least(other - own, F.lit(50.0))) for other in places), F.lit(0.0))
+                             for own in places))
+
+        return _once(features, lambda own: _once(logs(own), shares))
 
     def rate(self, posteriors: Column) -> Column:
         """How much to take of a document with these probabilities (1: all of it once)."""
@@ -78,11 +88,11 @@ class Mix:
             return F.lit(1.0)
         steps = F.array(*(F.array(*map(F.lit, step)) for step in self.steps))
 
-        def descend(rate: Column, step: Column) -> Column:
-            slope = sum((F.get(posteriors, F.lit(k)) * F.get(step, F.lit(k)) for k in range(len(self.domains))), F.lit(0.0))
-            return F.greatest(F.lit(0.0), rate - slope)
+        def descend(p: Column) -> Column:
+            return F.aggregate(steps, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - sum(
+                (F.get(p, F.lit(k)) * F.get(step, F.lit(k)) for k in range(len(self.domains))), F.lit(0.0))))
 
-        return F.aggregate(steps, F.lit(1.0), descend)
+        return _once(posteriors, descend)
 
 
 def fit(documents: DataFrame, labelled: DataFrame, shares: dict[str, float], whole: str,
