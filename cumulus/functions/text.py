@@ -11,11 +11,11 @@ CRAWLER_FRAGMENT = ") Bot"
 CRAWLER_REPLACEMENT = "Bot"
 
 # Minutes played: a decimal number of minutes, optionally ':' and seconds.
-DURATION_PATTERN = r"^(\d+(\.\d+)?)(:(\d*))?$"
+DURATION_PATTERN = r"^(\d+(\.\d+)?)(:(\d*))?\z"
 # Whole numbers written in digits only.
-WHOLE_NUMBER_PATTERN = r"^\d+$"
+WHOLE_NUMBER_PATTERN = r"^\d+\z"
 # Heights written as feet, '-', inches.
-HEIGHT_PATTERN = r"^(\d+)-(\d+)$"
+HEIGHT_PATTERN = r"^(\d+)-(\d+)\z"
 
 
 def _col(c: Column | str) -> Column:

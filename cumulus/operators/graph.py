@@ -188,7 +188,7 @@ def affiliation_rates(vertices: DataFrame, edges: DataFrame, teams: DataFrame) -
     t = drop_copies(teams, ["team_id"]).select(_id("team_id").alias("team_key"),
                                                display_name("city", "nickname").alias("team"))
     j = (e.join(v, F.col("subject_identifier") == F.col("identifier"))
-         .join(F.broadcast(t), F.col("object_identifier") == F.col("team_key")))
+         .join(t, F.col("object_identifier") == F.col("team_key")))
     return j.select(
         F.col("subject_identifier").cast("bigint").alias("player_id"),
         F.col("object_identifier").cast("bigint").alias("team_id"),

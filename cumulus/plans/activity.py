@@ -44,7 +44,7 @@ def advance_datelists(spark: SparkSession, store: TableStore, activity: DataFram
     prev_day = day - dt.timedelta(days=1)
     name = "user_devices_cumulated"
     if str(prev_day) not in store.partition_values(name, "active_dt"):
-        seed = act.datelist_backfill(activity, prev_day)
+        seed = act.datelist_backfill(activity, prev_day, since=prev_day)
         store.replace_partitions(seed, name, "active_dt")
     previous = store.read_partition(name, USER_DEVICES_CUMULATED, "active_dt", prev_day)
     today = activity.where(F.col("active_date") == F.lit(day)).select(*act.PAIR)

@@ -47,7 +47,7 @@ def advance_actors(store: TableStore, years: DataFrame, year: int) -> None:
     """Write the snapshot of ``year`` from the stored previous year (seeded when missing)."""
     first = first_value(years, "year")
     if year - 1 >= first and str(year - 1) not in store.partition_values(SNAPSHOTS, "film_year"):
-        store.replace_partitions(cum.actors_backfill(years, year - 1), SNAPSHOTS, "film_year")
+        store.replace_partitions(cum.actors_backfill(years, year - 1, since=year - 1), SNAPSHOTS, "film_year")
     previous = store.read_partition(SNAPSHOTS, ACTORS, "film_year", year - 1)
     today = years.where(F.col("year") == year)
     store.replace_partitions(cum.actors_step(previous, today, year).checkpoint(), SNAPSHOTS, "film_year")
@@ -72,24 +72,29 @@ def actors_scd_backfill(spark: SparkSession, data_dir: str, cutoff: int = 2006,
                         store: TableStore | None = None) -> DataFrame:
     """Type 2 actor dimension from yearly snapshots up to a cutoff year."""
     store = store_for(spark, DIMENSION, store)
-    store.replace(_scd_backfill(_years(spark, data_dir), cutoff, stamp), DIMENSION)
-    return store.read(DIMENSION, ACTORS_SCD)
+    store.replace(_scd_backfill(_years(spark, data_dir), cutoff, stamp), f"{DIMENSION}_{cutoff}")
+    return store.read(f"{DIMENSION}_{cutoff}", ACTORS_SCD)
 
 
 def actors_scd_increment(spark: SparkSession, data_dir: str, year: int = 2007,
                          store: TableStore | None = None) -> DataFrame:
-    """Merge one year's snapshot into the actor dimension built through the year before."""
+    """Merge one year's snapshot into the actor dimension built through the year before.
+
+    The store keeps one version per year, so a rerun reads the same previous
+    version and replaces only its own.
+    """
     store = store_for(spark, DIMENSION, store)
     years = _years(spark, data_dir)
-    if not store.exists(DIMENSION):
-        store.replace(_scd_backfill(years, year - 1, year - 1), DIMENSION)
-    previous = store.read(DIMENSION, ACTORS_SCD)
+    before, after = f"{DIMENSION}_{year - 1}", f"{DIMENSION}_{year}"
+    if not store.exists(before):
+        store.replace(_scd_backfill(years, year - 1, year - 1), before)
+    previous = store.read(before, ACTORS_SCD)
     snapshot = cum.actors_backfill(years, year, since=year)
     merged = scd.scd2_increment(previous, snapshot, ["actorid"], ["quality_class", "is_active"], year,
                                 start="start_year", end="end_year", current="current_year",
                                 carry=["actor"]).select(*SCD_COLUMNS)
-    store.replace(merged.checkpoint(), DIMENSION)
-    return store.read(DIMENSION, ACTORS_SCD)
+    store.replace(merged, after)
+    return store.read(after, ACTORS_SCD)
 
 
 # Reference SQL (DuckDB) -------------------------------------------------------

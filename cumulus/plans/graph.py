@@ -30,10 +30,17 @@ def team_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.team_vertices(read_source(spark, data_dir, "teams"))
 
 
-def _reject_duplicates(df: DataFrame, keys, what: str) -> None:
-    dups = g.key_duplicates(df, keys).limit(1).collect()
-    if dups:
-        raise ValueError(f"duplicate {what} key: {dups[0]}")
+def publish_unique(store: TableStore, rows: DataFrame, name: str, schema, keys: list[str],
+                   partition_by: str) -> DataFrame:
+    """Replace table ``name`` by ``rows``; with a repeated key raise and leave the table as it was."""
+    staged = f"{name}_staged"
+    store.replace(rows, staged, partition_by=partition_by)
+    checked = store.read(staged, schema)
+    repeated = g.key_duplicates(checked, keys).limit(1).collect()
+    if repeated:
+        raise ValueError(f"duplicate key in {name}: {repeated[0]}")
+    store.replace(checked, name, partition_by=partition_by)
+    return store.read(name, schema)
 
 
 def graph_vertices_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -41,10 +48,7 @@ def graph_vertices_load(spark: SparkSession, data_dir: str, store: TableStore |
     store = store_for(spark, "vertices", store)
     vertices = (game_vertices(spark, data_dir).unionByName(player_vertices(spark, data_dir))
                 .unionByName(team_vertices(spark, data_dir)))
-    store.replace(vertices, "vertices", partition_by="type")
-    written = store.read("vertices", VERTICES)
-    _reject_duplicates(written, ["identifier", "type"], "vertex")
-    return written
+    return publish_unique(store, vertices, "vertices", VERTICES, ["identifier", "type"], "type")
 
 
 def plays_in_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +72,7 @@ def graph_edges_load(spark: SparkSession, data_dir: str, store: TableStore | Non
     lines = _lines(spark, data_dir)
     edges = (g.plays_in_edges(lines).unionByName(g.player_pair_edges(lines))
              .unionByName(g.plays_for_edges(lines)))
-    store.replace(edges, "edges", partition_by="edge_type")
-    written = store.read("edges", EDGES)
-    _reject_duplicates(written, g.EDGE_COLUMNS[:5], "edge")
-    return written
+    return publish_unique(store, edges, "edges", EDGES, g.EDGE_COLUMNS[:5], "edge_type")
 
 
 def player_max_points(spark: SparkSession, data_dir: str) -> DataFrame:

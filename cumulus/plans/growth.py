@@ -51,7 +51,7 @@ def advance_growth(spark: SparkSession, store: TableStore, user_days: DataFrame,
     day = as_date(day)
     prev_day = day - dt.timedelta(days=1)
     if str(prev_day) not in store.partition_values(TABLE, "date"):
-        store.replace_partitions(gr.growth_accounting_backfill(user_days, prev_day), TABLE, "date")
+        store.replace_partitions(gr.growth_accounting_backfill(user_days, prev_day, since=prev_day), TABLE, "date")
     previous = store.read_partition(TABLE, USERS_GROWTH_ACCOUNTING, "date", prev_day)
     today = user_days.where(F.col("active_date") == F.lit(day)).select("user_id")
     step = gr.growth_accounting_step(previous, today, day).checkpoint()

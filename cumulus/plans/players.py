@@ -57,7 +57,7 @@ def advance_players(store: TableStore, seasons: DataFrame, season: int) -> None:
     first = first_value(seasons, "season")
     have = store.partition_values(SNAPSHOTS, "current_season")
     if season - 1 >= first and str(season - 1) not in have:
-        store.replace_partitions(cum.players_backfill(seasons, season - 1), SNAPSHOTS, "current_season")
+        store.replace_partitions(cum.players_backfill(seasons, season - 1, since=season - 1), SNAPSHOTS, "current_season")
     _step(store, seasons, season)
 
 

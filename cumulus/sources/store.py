@@ -53,10 +53,11 @@ class TableStore:
             self._list_dirs(self.path(name)))
 
     def read(self, name: str, schema: str) -> DataFrame:
-        """The table, or an empty frame of ``schema`` when it was never written."""
+        """The table with its columns as declared, or an empty frame when it was never written."""
+        empty = self.spark.createDataFrame([], schema)
         if not self.exists(name):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+            return empty
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(empty.columns)
 
     def read_partition(self, name: str, schema: str, column: str, value) -> DataFrame:
         """One partition (pruned at planning time), or an empty frame."""

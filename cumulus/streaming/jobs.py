@@ -111,18 +111,21 @@ def maintain_growth(spark: SparkSession, source: str, store: TableStore, max_fil
     """Keep the growth-accounting table current, restating days touched by late hits.
 
     Each batch adds its new (user, day) activity, then recomputes every day
-    from the earliest day it touched through the last active day, for all
-    users, in one pass over the activity table.
+    from the earliest day it names through the last active day, for all users,
+    in one pass over the activity table.  A batch that is repeated after a stop
+    names the same days, so its restatement is never skipped.
     """
     raw = stream_source(spark, source, WEB_EVENTS, max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         days = gr.user_activity_days(typed_hits(batch))
-        new_days = _append_new(store, days, "user_days", USER_DAYS_SCHEMA, ["user_id", "active_date"],
-                               "active_date")
-        if not new_days:
+        first = days.agg(F.min("active_date")).first()[0]
+        if first is None:
             return
-        first = new_days[0]
+        _append_new(store, days, "user_days", USER_DAYS_SCHEMA, ["user_id", "active_date"], "active_date")
+        stored = store.partition_values("users_growth_accounting", "date")
+        if stored:  # quiet days since the last stored one need their rows too
+            first = min(first, dt.date.fromisoformat(stored[-1]) + dt.timedelta(days=1))
         user_days = store.read("user_days", USER_DAYS_SCHEMA)
         last = user_days.agg(F.max("active_date")).first()[0]
         restated = gr.growth_accounting_backfill(user_days, last, since=first)
@@ -181,17 +184,15 @@ def hourly_hits(spark: SparkSession, source: str, store: TableStore, lateness_ho
 
 
 def _open_hours(spark: SparkSession, source: str, store: TableStore, lateness_hours: int) -> DataFrame:
-    """Hours at or after the final watermark, counted over the whole input, written once."""
-    name = "hourly_hits_open"
-    if not store.exists(name):
-        hits = typed_hits(spark.read.schema(WEB_EVENTS).parquet(source))
-        last = hits.agg(F.max("event_time")).first()[0]
-        if last is None:
-            return spark.createDataFrame([], HOURLY_SCHEMA)
-        watermark = last - dt.timedelta(hours=lateness_hours)
-        start = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
-        open_hours = (hits.select("host", start.alias("window_start"))
-                      .where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(watermark))
-                      .groupBy("host", "window_start").agg(F.count(F.lit(1)).alias("hits")))
-        store.replace(open_hours, name)
-    return store.read(name, HOURLY_SCHEMA)
+    """Hours that the final watermark has not closed, counted anew over the whole input on every run."""
+    hits = typed_hits(spark.read.schema(WEB_EVENTS).parquet(source))
+    last = hits.agg(F.max("event_time")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    watermark = last - dt.timedelta(hours=lateness_hours)
+    start = F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz")
+    open_hours = (hits.select("host", start.alias("window_start"))
+                  .where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(watermark))
+                  .groupBy("host", "window_start").agg(F.count(F.lit(1)).alias("hits")))
+    store.replace(open_hours, "hourly_hits_open")
+    return store.read("hourly_hits_open", HOURLY_SCHEMA)
