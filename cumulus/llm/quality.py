@@ -28,45 +28,43 @@ _SIZE = 1 << 14
 
 
 def votes(text: str | None) -> tuple[int, ...]:
-    """One vote per rule: symbols, capitals, repetition, sentence marks, word length."""
+    """One vote per rule.  Five rules each look for one defect and otherwise have no
+    opinion: symbols, capitals, repetition, odd sentence marks, odd word lengths.
+    The sixth calls a text good that is far from all of these defects."""
     text = text or ""
     words = text.split()
     if len(words) < 5:
-        return (POOR, NONE, NONE, NONE, NONE)
-    size = len(text)
+        return (NONE,) * 6
     letters = sum(map(len, re.findall(r"[^\W\d_]+", text)))
-    symbols = 1 - (letters + len(words)) / size
+    symbols = 1 - (letters + len(words)) / len(text)
     capitals = sum(w.isupper() for w in words) / len(words)
     distinct = len(set(words)) / len(words) ** 0.9
     ends = len(re.findall(r"[.!?](?=\s|$)", text)) / len(words)
     mean = letters / len(words)
-
-    def vote(value: float, good: tuple[float, float], poor: tuple[float, float]) -> int:
-        return GOOD if good[0] <= value <= good[1] else NONE if poor[0] < value < poor[1] else POOR
-
-    return (vote(symbols, (-1, 0.05), (-1, 0.12)), vote(capitals, (0, 0.1), (-1, 0.4)),
-            vote(distinct, (0.6, 99), (0.3, 99)), vote(ends, (0.02, 0.25), (0.005, 0.5)),
-            vote(mean, (3, 9), (2, 14)))
+    defects = (symbols > 0.08, capitals > 0.3, distinct < 0.5, not 0.005 <= ends <= 0.5, not 2 <= mean <= 14)
+    prose = symbols < 0.05 and capitals < 0.1 and distinct > 0.6 and 0.02 <= ends <= 0.3 and 3 <= mean <= 10
+    return (*(POOR if found else NONE for found in defects), GOOD if prose else NONE)
 
 
 def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Probability that a document with these votes is good, by expectation-maximisation.
 
-    Starts from the majority of votes, which also settles that good means good.
+    Each rule has one accuracy, estimated from how often it votes with what all
+    votes together make likely; no opinion counts for neither side.  Neither side is
+    favoured beforehand: with a free share, calling everything good explains all votes.
     """
     keys = sorted(patterns)
     cast = np.array(keys)
-    n = np.array([patterns[k] for k in keys], dtype=float)
-    good = ((cast == GOOD).sum(axis=1) + 1) / ((cast != NONE).sum(axis=1) + 2)
+    n = np.array([patterns[k] for k in keys], dtype=float)[:, None]
+    sign = np.where(cast == NONE, 0, np.where(cast == GOOD, 1, -1))
+    accuracy = np.full(cast.shape[1], 0.9)
     for _ in range(rounds):
-        log = np.log([(n * good).sum() + 1, (n * (1 - good)).sum() + 1])[:, None].repeat(len(keys), axis=1)
-        for rule in range(cast.shape[1]):
-            for side, belief in enumerate((good, 1 - good)):
-                # A weak prior holds every rule to be better than chance.
-                count = np.bincount(cast[:, rule], n * belief, 3) + ([1, 4, 1] if side == 0 else [4, 1, 1])
-                log[side] += np.log(count / count.sum())[cast[:, rule]]
-        good = 1 / (1 + np.exp(np.clip(log[1] - log[0], -30, 30)))
-    return dict(zip(keys, good.tolist()))
+        odds = sign @ np.log(accuracy / (1 - accuracy))
+        good = 1 / (1 + np.exp(-odds))[:, None]
+        right = (n * np.where(sign > 0, good, 1 - good) * (sign != 0)).sum(axis=0)
+        # Priors hold rules to be mostly right and keep all chances off 0 and 1.
+        accuracy = (right + 9) / ((n * (sign != 0)).sum(axis=0) + 10)
+    return dict(zip(keys, good[:, 0].tolist()))
 
 
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +95,7 @@ def fit(docs: DataFrame, documents: int = 4000, max_chars: int = 20_000, rounds:
     def cast_votes(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: list(votes(t)))
 
-    counted = docs.select(cast_votes("text").alias("votes")).groupBy("votes").count().collect()  # at most 3**5 rows
+    counted = docs.select(cast_votes("text").alias("votes")).groupBy("votes").count().collect()  # at most 3**6 rows
     good = estimate({tuple(r["votes"]): r["count"] for r in counted}) if counted else {}
     chosen = docs.where(F.length("text") <= max_chars).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(documents)
     texts = sorted(r.text for r in docs.where(F.length("text") <= max_chars).join(
