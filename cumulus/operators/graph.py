@@ -2,8 +2,8 @@
 
 Vertices are keyed by ``(identifier, type)`` and edges by both ends and an
 edge type; properties are JSON object text when stored.  Builders keep typed
-columns until the final ``to_json``; the analyses decode only the keys they
-read.  All queries are one hop, so plain joins and aggregates suffice.
+columns until the final ``to_json``, and the analyses read those typed
+columns.  All queries are one hop, so plain joins and aggregates suffice.
 """
 
 from __future__ import annotations
@@ -136,63 +136,37 @@ def key_duplicates(df: DataFrame, keys) -> DataFrame:
 
 # analyses --------------------------------------------------------------------
 
-def _prop(col: str, key: str, cast: str | None = None):
-    v = F.get_json_object(F.col(col), f"$.{key}")
-    return v.cast(cast) if cast else v
+def most_points(lines: DataFrame) -> DataFrame:
+    """Most points in one game per player name (a player goes by the name of ``player_summary``)."""
+    players = lines.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(
+        F.max("player_name").alias("player_name"), F.max("pts").alias("pts"))
+    return players.groupBy("player_name").agg(F.max("pts").alias("max_pts"))
 
 
-def max_edge_property(vertices: DataFrame, edges: DataFrame, prop: str = "pts",
-                      vertex_type: str = "player") -> DataFrame:
-    """Largest edge property per vertex name over the vertex's outgoing edges.
+def neighbor_comparison(players: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per player pair: the subject's points with the other player vs career average.
 
-    Edges without the property contribute NULL, so only edges that carry it
-    matter.
+    ``players`` comes from :func:`player_summary`, ``pairs`` from
+    :func:`player_pairs`.  Pair values are given as text, as edges store them;
+    the career average divides total points by games.
     """
-    v = vertices.where(F.col("type") == vertex_type).select(
-        "identifier", "type", _prop("properties", "player_name").alias("player_name"))
-    e = edges.select("subject_identifier", "subject_type", _prop("properties", prop, "int").alias("_v"))
-    j = v.join(e, (F.col("identifier") == F.col("subject_identifier")) & (F.col("type") == F.col("subject_type")))
-    return j.groupBy("player_name").agg(F.max("_v").alias(f"max_{prop}"))
+    j = pairs.join(players, F.col("subject_id") == F.col("player_id"))
+    return j.select(
+        _id("subject_id").alias("subject_identifier"), _id("object_id").alias("object_identifier"), "edge_type",
+        "player_name", _id("subject_points").alias("own_points"),
+        (F.col("total_points").cast("double") / F.col("number_of_games").cast("double")).alias("career_game_point_avg"),
+        _id("object_points").alias("other_players_points"), _id("num_games").alias("number_of_games"))
 
 
-def neighbor_comparison(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per player-to-player edge: the subject's points with the other player vs career average.
+def affiliation_rates(players: DataFrame, totals: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per player and team: points per game (truncated) and per minute (2 decimals).
 
-    Edge values stay text as stored; the career average divides total
-    points by games (zero games counts as one).
+    ``players`` comes from :func:`player_summary`, ``totals`` from :func:`affiliations`.
     """
-    v = vertices.where(F.col("type") == "player").select(
-        "identifier", _prop("properties", "player_name").alias("player_name"),
-        _prop("properties", "number_of_games", "bigint").alias("_games"),
-        _prop("properties", "total_points", "bigint").alias("_points"))
-    e = edges.where(F.col("object_type") == "player")
-    j = e.join(v, F.col("subject_identifier") == F.col("identifier"))
-    games = F.when(F.col("_games") == 0, F.lit(1)).otherwise(F.col("_games"))
-    return j.select(
-        "subject_identifier", "object_identifier", "edge_type", "player_name",
-        _prop("properties", "subject_points").alias("own_points"),
-        (F.col("_points").cast("double") / games.cast("double")).alias("career_game_point_avg"),
-        _prop("properties", "object_points").alias("other_players_points"),
-        _prop("properties", "num_games").alias("number_of_games"))
-
-
-def affiliation_rates(vertices: DataFrame, edges: DataFrame, teams: DataFrame) -> DataFrame:
-    """Per player and team: points per game (truncated) and per minute (2 decimals)."""
-    v = vertices.where(F.col("type") == "player").select(
-        "identifier", _prop("properties", "player_name").alias("player_name"))
-    e = edges.where(F.col("edge_type") == "plays_for").select(
-        "subject_identifier", "object_identifier",
-        _prop("properties", "total_points", "bigint").alias("_points"),
-        _prop("properties", "games_played_for_team", "bigint").alias("_games"),
-        F.round(_prop("properties", "total_min_played_for_team", "double") * 60).cast("bigint").alias("_seconds"))
-    t = drop_copies(teams, ["team_id"]).select(_id("team_id").alias("team_key"),
-                                               display_name("city", "nickname").alias("team"))
-    j = (e.join(v, F.col("subject_identifier") == F.col("identifier"))
-         .join(t, F.col("object_identifier") == F.col("team_key")))
+    t = drop_copies(teams, ["team_id"]).select("team_id", display_name("city", "nickname").alias("team"))
+    j = totals.join(players.select("player_id", "player_name"), "player_id").join(t, "team_id")
     return j.select(
-        F.col("subject_identifier").cast("bigint").alias("player_id"),
-        F.col("object_identifier").cast("bigint").alias("team_id"),
-        "player_name", "team",
-        floor_div(F.col("_points"), F.col("_games")).alias("avg_points_per_game"),
-        half_up_ratio(F.col("_points"), F.col("_seconds"), factor=60, scale=2, precision=18)
+        "player_id", "team_id", "player_name", "team",
+        floor_div(F.col("total_points"), F.col("games_played_for_team")).alias("avg_points_per_game"),
+        half_up_ratio(F.col("total_points"), F.col("seconds"), factor=60, scale=2, precision=18)
         .alias("avg_points_per_min"))

@@ -57,15 +57,14 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def orphan_device_hits(hits: DataFrame, devices: DataFrame) -> DataFrame:
     """Hits per day whose device is missing (NULL) or unknown to the device table.
 
-    Hits are reduced to ``(day, device, user)`` counts before the anti join,
-    so the join sees one row per device-day-user.
+    Hits are reduced to ``(day, device, user)`` counts before the join, so it
+    sees one row per device-day-user; one pass finds both reasons.
     """
     reduced = hits.groupBy("event_date", "device_id", "user_id").agg(F.count(F.lit(1)).alias("_hits"))
-    known = devices.select("device_id").distinct()
-    unknown = (reduced.where(F.col("device_id").isNotNull()).join(known, "device_id", "left_anti")
-               .withColumn("reason", F.lit("unknown_device")))
-    missing = reduced.where(F.col("device_id").isNull()).withColumn("reason", F.lit("null_device"))
-    both = unknown.unionByName(missing)
-    return both.groupBy("event_date", "reason").agg(
+    known = devices.select("device_id").distinct().withColumn("_known", F.lit(True))
+    reason = (F.when(F.col("device_id").isNull(), "null_device")
+              .when(F.col("_known").isNull(), "unknown_device"))
+    orphans = reduced.join(known, "device_id", "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return orphans.groupBy("event_date", "reason").agg(
         F.sum("_hits").alias("hits"), F.countDistinct("user_id").alias("users"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.operators import activity as act
-from cumulus.plans.common import VALID_HITS_CTE, as_date, hits, last_value, pair_activity, store_for
+from cumulus.plans.common import VALID_HITS_CTE, as_date, computed_once, hits, last_value, pair_activity, store_for
 from cumulus.sources import TableStore
 from cumulus.sources.schemas import HOSTS_CUMULATED, USER_DEVICES_CUMULATED
 
@@ -28,29 +28,29 @@ def user_devices_cumulated_backfill(spark: SparkSession, data_dir: str, through=
                                     store: TableStore | None = None) -> DataFrame:
     """All cumulative date-list snapshots, one partition per ``active_dt``."""
     store = store_for(spark, "user_devices_cumulated", store)
-    activity = pair_activity(spark, data_dir)
+    activity = computed_once(pair_activity(spark, data_dir, through))
     end = as_date(through) if through is not None else last_value(activity, "active_date")
     store.replace_partitions(act.datelist_backfill(activity, end), "user_devices_cumulated", "active_dt")
     return store.read("user_devices_cumulated", USER_DEVICES_CUMULATED)
 
 
-def advance_datelists(spark: SparkSession, store: TableStore, activity: DataFrame, day) -> None:
+def advance_datelists(store: TableStore, today: DataFrame, history: DataFrame, day) -> None:
     """Write the snapshot of ``day`` from the stored snapshot of the day before.
 
-    When the day before was never written, the table is first seeded with a
-    one-pass backfill up to that day (nothing to seed before the first day).
+    ``today`` holds the active pairs of the day.  ``history``, the activity of
+    earlier days, is only read when the day before was never written: the
+    table is then seeded with a one-pass backfill of that day.
     """
     day = as_date(day)
     prev_day = day - dt.timedelta(days=1)
     name = "user_devices_cumulated"
     if str(prev_day) not in store.partition_values(name, "active_dt"):
-        seed = act.datelist_backfill(activity, prev_day, since=prev_day)
+        seed = act.datelist_backfill(history, prev_day, since=prev_day)
         store.replace_partitions(seed, name, "active_dt")
     previous = store.read_partition(name, USER_DEVICES_CUMULATED, "active_dt", prev_day)
-    today = activity.where(F.col("active_date") == F.lit(day)).select(*act.PAIR)
     # The step reads the partition it sits next to; checkpointing first keeps
     # the write from reading its own output.
-    step = act.datelist_step(previous, today, day).checkpoint()
+    step = act.datelist_step(previous, today.select(*act.PAIR), day).checkpoint()
     store.replace_partitions(step, name, "active_dt")
 
 
@@ -58,12 +58,13 @@ def user_devices_cumulated_step(spark: SparkSession, data_dir: str, day: str = D
                                 store: TableStore | None = None) -> DataFrame:
     """Advance the date-list table by one day from the stored previous day."""
     store = store_for(spark, "user_devices_cumulated", store)
-    advance_datelists(spark, store, pair_activity(spark, data_dir), day)
+    activity = pair_activity(spark, data_dir, day)
+    advance_datelists(store, activity.where(F.col("active_date") == F.lit(as_date(day))), activity, day)
     return store.read_partition("user_devices_cumulated", USER_DEVICES_CUMULATED, "active_dt", as_date(day))
 
 
 def _snapshot(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    return act.datelists(pair_activity(spark, data_dir), as_date(as_of))
+    return act.datelists(pair_activity(spark, data_dir, as_of), as_date(as_of))
 
 
 def activity_bitmask_flags(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -94,7 +95,7 @@ def weekly_full_activity(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 def host_activity_bitmask(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Thirty-day traffic masks and flags per site host."""
-    days = act.host_days(hits(spark, data_dir))
+    days = computed_once(act.host_days(hits(spark, data_dir, as_of)))
     end = as_date(as_of) if as_of is not None else last_value(days, "active_date")
     lists = (days.where(F.col("active_date") <= F.lit(end)).groupBy("host")
              .agg(F.collect_set("active_date").alias("dates_active")))
@@ -105,7 +106,7 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active users for every day."""
     user_days = (hits(spark, data_dir).where(F.col("user_id").isNotNull())
                  .select("user_id", F.col("event_date").alias("active_date")).distinct())
-    return act.rolling_active_users(user_days)
+    return act.rolling_active_users(computed_once(user_days))
 
 
 def datelist_calendar_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

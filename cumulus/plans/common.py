@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import activity as act
 from cumulus.operators.cleaning import typed_hits
-from cumulus.session import run_folder
+from cumulus.session import run_folder, shared_root
 from cumulus.sources import TableStore, read_source
 
 
@@ -18,14 +18,27 @@ def store_for(spark: SparkSession, job: str, store: TableStore | None = None) ->
     return store if store is not None else TableStore(spark, run_folder(spark, job))
 
 
-def hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, typed page hits of the folder's ``web_events``."""
-    return typed_hits(read_source(spark, data_dir, "web_events"))
+def hits(spark: SparkSession, data_dir: str, through=None) -> DataFrame:
+    """Valid, typed page hits of the folder's ``web_events``, up to the day ``through`` if given.
 
+    Valid event times sort as text, so the bound is a plain comparison that
+    reaches the Parquet scan.
+    """
+    raw = read_source(spark, data_dir, "web_events")
+    if through is not None:
+        raw = raw.where(F.col("event_time") < (as_date(through) + dt.timedelta(days=1)).isoformat())
+    return typed_hits(raw)
 
-def pair_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def pair_activity(spark: SparkSession, data_dir: str, through=None) -> DataFrame:
     """Distinct active ``(user_id, browser_type, active_date)``."""
-    return act.daily_user_activity(hits(spark, data_dir), read_source(spark, data_dir, "devices"))
+    return act.daily_user_activity(hits(spark, data_dir, through), read_source(spark, data_dir, "devices"))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The frame checkpointed to the shared folder, for small results that several steps read."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def as_date(value) -> dt.date:

@@ -76,21 +76,20 @@ def graph_edges_load(spark: SparkSession, data_dir: str, store: TableStore | Non
 
 
 def player_max_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most points in one game per player name, from participation edges."""
-    lines = _lines(spark, data_dir)
-    return g.max_edge_property(g.player_vertices(lines), g.plays_in_edges(lines), "pts")
+    """Most points in one game per player name."""
+    return g.most_points(_lines(spark, data_dir))
 
 
 def teammate_opponent_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points with each teammate or opponent against career points per game."""
     lines = _lines(spark, data_dir)
-    return g.neighbor_comparison(g.player_vertices(lines), g.player_pair_edges(lines))
+    return g.neighbor_comparison(g.player_summary(lines), g.player_pairs(lines))
 
 
 def player_team_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per game and per minute for each player and team."""
     lines = _lines(spark, data_dir)
-    return g.affiliation_rates(g.player_vertices(lines), g.plays_for_edges(lines),
+    return g.affiliation_rates(g.player_summary(lines), g.affiliations(lines),
                                read_source(spark, data_dir, "teams"))
 
 

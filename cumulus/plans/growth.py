@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.operators import growth as gr
-from cumulus.plans.common import VALID_HITS_CTE, as_date, hits, last_value, store_for
+from cumulus.plans.common import VALID_HITS_CTE, as_date, computed_once, hits, last_value, store_for
 from cumulus.sources import TableStore
 from cumulus.sources.schemas import USERS_GROWTH_ACCOUNTING
 
@@ -16,8 +16,9 @@ TABLE = "users_growth_accounting"
 DEFAULT_STEP_DAY = "2023-01-10"
 
 
-def _user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gr.user_activity_days(hits(spark, data_dir))
+def _user_days(spark: SparkSession, data_dir: str, through=None) -> DataFrame:
+    """Distinct active days per user; the hits are read once however often the result is used."""
+    return computed_once(gr.user_activity_days(hits(spark, data_dir, through)))
 
 
 def _end(user_days: DataFrame, through):
@@ -31,7 +32,7 @@ def daily_user_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_rows(spark: SparkSession, data_dir: str, through=None, churn_first: bool = False) -> DataFrame:
     """Growth-accounting rows for every user and day (not written)."""
-    user_days = _user_days(spark, data_dir)
+    user_days = _user_days(spark, data_dir, through)
     return gr.growth_accounting_backfill(user_days, _end(user_days, through), churn_first=churn_first)
 
 
@@ -43,17 +44,17 @@ def growth_accounting_backfill(spark: SparkSession, data_dir: str, through=None,
     return store.read(TABLE, USERS_GROWTH_ACCOUNTING)
 
 
-def advance_growth(spark: SparkSession, store: TableStore, user_days: DataFrame, day) -> None:
+def advance_growth(store: TableStore, today: DataFrame, history: DataFrame, day) -> None:
     """Write the rows of ``day`` from the stored rows of the day before.
 
-    A table that lacks the day before is first seeded by a one-pass backfill.
+    ``today`` holds the users active on the day.  ``history``, the activity of
+    earlier days, is only read to seed a table that lacks the day before.
     """
     day = as_date(day)
     prev_day = day - dt.timedelta(days=1)
     if str(prev_day) not in store.partition_values(TABLE, "date"):
-        store.replace_partitions(gr.growth_accounting_backfill(user_days, prev_day, since=prev_day), TABLE, "date")
+        store.replace_partitions(gr.growth_accounting_backfill(history, prev_day, since=prev_day), TABLE, "date")
     previous = store.read_partition(TABLE, USERS_GROWTH_ACCOUNTING, "date", prev_day)
-    today = user_days.where(F.col("active_date") == F.lit(day)).select("user_id")
     step = gr.growth_accounting_step(previous, today, day).checkpoint()
     store.replace_partitions(step, TABLE, "date")
 
@@ -62,7 +63,8 @@ def growth_accounting_step(spark: SparkSession, data_dir: str, day: str = DEFAUL
                            store: TableStore | None = None) -> DataFrame:
     """Advance the growth-accounting table by one day."""
     store = store_for(spark, TABLE, store)
-    advance_growth(spark, store, _user_days(spark, data_dir), day)
+    user_days = _user_days(spark, data_dir, day)
+    advance_growth(store, user_days.where(F.col("active_date") == F.lit(as_date(day))), user_days, day)
     return store.read_partition(TABLE, USERS_GROWTH_ACCOUNTING, "date", as_date(day))
 
 
@@ -78,7 +80,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, through=None) -> DataFr
     Computed from active days directly; it equals grouping the growth rows
     (``operators.growth.cohort_retention``) without building them.
     """
-    user_days = _user_days(spark, data_dir)
+    user_days = _user_days(spark, data_dir, through)
     return gr.cohort_retention_from_days(user_days, _end(user_days, through))
 
 
@@ -89,7 +91,7 @@ def lifecycle_state_counts(spark: SparkSession, data_dir: str, through=None) ->
 
 def cohort_retention_curve(spark: SparkSession, data_dir: str, through=None) -> DataFrame:
     """Share of each first-day cohort active N days later."""
-    user_days = _user_days(spark, data_dir)
+    user_days = _user_days(spark, data_dir, through)
     return gr.retention_curve(user_days, _end(user_days, through))
 
 

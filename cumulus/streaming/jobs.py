@@ -141,18 +141,17 @@ def maintain_device_hits(spark: SparkSession, source: str, devices: DataFrame, s
                          max_files: int | None = None) -> DataFrame:
     """Keep the device hits dashboard current from running totals in streaming state.
 
-    State holds one count per (os, device type, browser) combination, a
-    number bounded by the device catalogue, not by the hits; each batch
-    rewrites the small dashboard from those totals.
+    State holds one count per device, summed before the shuffle, so a device
+    with very many hits costs no more than any other.  Devices join those
+    totals, never the hits, and each batch rewrites the small dashboard.
     """
     raw = stream_source(spark, source, WEB_EVENTS, max_files)
     attrs = drop_copies(devices, ["device_id"]).select(
         "device_id", *[F.coalesce(F.col(d), F.lit(dash.UNKNOWN)).alias(d) for d in dash.DIMENSIONS])
-    totals = (raw.where(F.col("device_id").isNotNull()).join(attrs, "device_id")
-              .groupBy(*dash.DIMENSIONS).agg(F.count(F.lit(1)).alias("hits")))
+    totals = raw.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.count(F.lit(1)).alias("hits"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.replace(dash.grouping_sets_dashboard(batch), "device_hits_dashboard")
+        store.replace(dash.grouping_sets_dashboard(batch.join(attrs, "device_id")), "device_hits_dashboard")
 
     q = (totals.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", _checkpoint(store, "device_hits")).trigger(availableNow=True).start())

@@ -56,5 +56,5 @@ def test_minutes_and_rates(spark):
                                   "arena string, arenacapacity int, yearfounded int")
     props = json.loads(g.plays_for_edges(lines).first().properties)
     assert props["total_min_played_for_team"] == 40.0 and props["list_of_games"] == "1,2"
-    rate = g.affiliation_rates(g.player_vertices(lines), g.plays_for_edges(lines), teams).first()
+    rate = g.affiliation_rates(g.player_summary(lines), g.affiliations(lines), teams).first()
     assert rate.avg_points_per_game == 7 and float(rate.avg_points_per_min) == 0.38

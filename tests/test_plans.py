@@ -42,3 +42,24 @@ def test_filters_reach_the_scan(spark, sf0001):
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     assert "IsNotNull(user_id)" in pushed
     assert "ReadSchema: struct<user_id:bigint,url:string,event_time:string>" in plan
+
+
+@pytest.mark.parametrize("job", [activity.activity_bitmask_variant, activity.weekly_full_activity,
+                                 activity.datelist_calendar_rows])
+def test_snapshots_scan_no_later_days(spark, sf0001, job):
+    assert "LessThan(event_time,2023-02-01)" in _plan(job(spark, sf0001, as_of="2023-01-31"))
+
+
+@pytest.mark.parametrize("job", [growth.cohort_retention, growth.lifecycle_state_counts, activity.rolling_active_users,
+                                 activity.host_activity_bitmask])
+def test_results_do_not_scan_the_hits_again(spark, sf0001, job):
+    assert "web_events" not in _plan(job(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [graph.player_max_points, graph.teammate_opponent_comparison, graph.player_team_rates])
+def test_graph_analyses_read_typed_columns(spark, sf0001, job):
+    assert "json" not in _plan(job(spark, sf0001))
+
+
+def test_orphans_are_found_in_one_pass(spark, sf0001):
+    assert _plan(ingest.orphan_device_events(spark, sf0001)).count("web_events.parquet") == 1
