@@ -16,32 +16,39 @@ import math
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAIRS = "array<struct<pair: long, first: long, second: long, n: int>>"
+from cumulus.llm.batches import by_text_size
 
+PAIRS = "doc_id long, pair long, first long, second long, n long"
 
-def word_pairs(text: str | None) -> list[tuple[int, int, int, int]]:
-    """Distinct (pair, first, second, frequency) of a text as signed hashes; the first word follows hash 0."""
+
+def word_pairs(text: str | None) -> np.ndarray:
+    """Rows pair, first, second and frequency of a text's distinct pairs, as signed hashes; the first word follows 0."""
     words = (text or "").lower().split()
     if not words:
-        return []
+        return np.empty((4, 0), dtype="<i8")
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(0)), dtype="<u8", count=len(words))
     before = np.append(np.uint64(0), hashes[:-1])
     pair = (before * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes + (before >> np.uint64(29)))
     _, at, n = np.unique(pair, return_index=True, return_counts=True)
-    return list(zip(*(x[at].view("<i8").tolist() for x in (pair, before, hashes)), n.tolist()))
+    return np.vstack([*(x[at].view("<i8") for x in (pair, before, hashes)), n])
 
 
-def _pairs(text: Column) -> Column:
-    @F.pandas_udf(PAIRS)
-    def pairs(texts: pd.Series) -> pd.Series:
-        return texts.map(word_pairs)
+def _exploded(docs: DataFrame) -> DataFrame:
+    """One row per document and distinct word pair, made from a bounded amount of text at a time."""
+    def pairs(batches):
+        for batch in by_text_size(batches, "text"):
+            found = [word_pairs(text) for text in batch["text"].to_pylist()]
+            owner = np.repeat(np.arange(len(found)), [f.shape[1] for f in found])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(owner)), *map(pa.array, np.hstack(found))],
+                names=["doc_id", "pair", "first", "second", "n"])
 
-    return pairs(text)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pairs, PAIRS)
 
 
 def scores(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
@@ -51,7 +58,7 @@ def scores(docs: DataFrame, backoff: float = 0.4) -> DataFrame:
     blank texts have no words and a null score.  Rows that repeat a ``doc_id`` are
     scored as one document.
     """
-    terms = docs.select("doc_id", F.inline(_pairs(F.col("text"))))
+    terms = _exploded(docs)
     pairs = terms.groupBy("pair").agg(F.sum("n").alias("seen"))
     # What a row needs next: the count of the first word if the pair is known, else of the second.
     known = F.col("seen") > F.col("n")
