@@ -123,6 +123,12 @@ def test_toxicity_learns_sentences_from_document_labels(spark):
     assert toxicity.fit([]).weights == {} and toxicity.fit([("a b", 0)] * 9).bias < 0
 
 
+def test_toxicity_learns_from_up_to_8000_documents(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(9000).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS toxic")
+    assert len(toxicity.training_sample(docs, labels)) == 8000
+
+
 def test_language_of_held_out_texts(spark):
     random.seed(4)
     sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "erf", "ung", "eit"], "cc": ["ção", "lhe", "ou", "ém"]}
