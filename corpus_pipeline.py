@@ -1,7 +1,8 @@
 """Turn a raw document table into packed training sequences.
 
 Each stage takes the documents that the one before it kept and hands on a table
-of the same columns; the last one returns where each piece of text was packed.
+of the same columns; the last one returns the token sequences and which piece of
+which document lies where in them.
 """
 
 from __future__ import annotations
@@ -47,9 +48,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of 2048 tokens."""
-    pieces = packing.tokenized_pieces(docs, rank_file()).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.packed(pieces, docs.count())
+    return packing.joined(packing.packed(packing.tokenized_pieces(docs, rank_file()), docs.count()))
 
 
 STAGES = [

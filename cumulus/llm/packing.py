@@ -157,8 +157,19 @@ def sequences(pieces: DataFrame, plan: DataFrame) -> DataFrame:
     ``pieces`` come from :func:`tokenized_pieces`, ``plan`` from :func:`packed`.
     A sequence gathers at most one sequence length of ids, so groups stay small.
     """
-    placed = pieces.select("doc_id", "piece", "ids").join(
+    placed = pieces.select("doc_id", "piece", "start", "length", "ids").join(
         plan.select("doc_id", "piece", "sequence_id", "offset"), ["doc_id", "piece"])
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(parts, F.lit("").cast("binary"), lambda all_ids, part: F.concat(all_ids, part["ids"]))
-    return placed.groupBy("sequence_id").agg(joined.alias("ids"))
+    return joined(placed).select("sequence_id", "ids")
+
+
+def joined(placed: DataFrame) -> DataFrame:
+    """One row per sequence: ``sequence_id``, its ``ids``, and the ``pieces`` they come from.
+
+    ``placed`` comes from :func:`packed` over pieces that kept their ``ids``.  No key of
+    the documents is joined on, so rows with a repeated or missing ``doc_id`` are whole too.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))
+    ids = F.aggregate("parts", F.lit("").cast("binary"), lambda all_ids, part: F.concat(all_ids, part["ids"]))
+    pieces = F.transform("parts", lambda part: part.dropFields("ids"))
+    return (placed.groupBy("sequence_id").agg(parts.alias("parts"))
+            .select("sequence_id", ids.alias("ids"), pieces.alias("pieces")))
