@@ -7,11 +7,13 @@ its words, noisy-or combines the sentence scores,
     P(document) = 1 - prod(1 - P(sentence)),
 
 and the word weights are fitted so that the combined scores explain the
-document labels.  No sentence is ever labelled, yet the fitted model can point
+document labels.  A new document is scored the same way, except that sentences
+of a small probability (under ``_STANDS_OUT``) count together as one without
+any weighted word: harmless sentences do not add up, however long a text is.  No sentence is ever labelled, yet the fitted model can point
 at the sentences that made a document toxic.
 
 The model is fitted on the driver from a bounded sample of labelled rows
-(``max_documents`` rows of at most ``max_chars`` characters each); scoring runs
+(``max_documents`` rows, ``max_chars`` characters in all); scoring runs
 in Arrow batches over whole texts, wherever Spark places them.
 """
 
@@ -20,8 +22,10 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -30,6 +34,7 @@ from pyspark.sql import functions as F
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
+_STANDS_OUT = 0.1  # probability from which a sentence counts for its document
 _STEM = 4  # letters; a word's beginning stands for its inflected and compound forms
 
 SCORE_TYPE = ("score double, sentences array<struct<start: int, end: int, score: double>>")
@@ -55,17 +60,26 @@ def sentence_features(sentence: str) -> set[str]:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int = 8000,
-                    max_chars: int = 20_000) -> list[tuple[str, int]]:
+                    max_chars: int = 160_000_000) -> list[tuple[str, int]]:
     """A repeatable sample of (text, toxic) pairs, spread over all labelled documents.
 
     ``labels`` decides which documents may be learned from.  Rows without a
-    text, an id or a 0/1 label teach nothing and are left out.
+    text, an id or a 0/1 label teach nothing and are left out.  Only where the
+    texts together exceed ``max_chars`` are the longest ones left out too.
     """
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
               .select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_documents))
-    rows = (docs.where(F.length("text").between(1, max_chars)).select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect())
+    rank = F.struct(F.length("text").alias("chars"), F.xxhash64("doc_id").alias("draw"))
+    known = (docs.where(F.length("text") > 0).select("doc_id", "text", rank.alias("rank"))
+             .join(F.broadcast(chosen), "doc_id"))
+    ranks = sorted(tuple(r.rank) for r in known.select("rank").collect())
+    held = bisect_right(list(accumulate(chars for chars, _ in ranks)), max_chars)
+    if not held:
+        return []
+    chars, draw = ranks[held - 1]
+    last = F.struct(F.lit(chars).cast("int").alias("chars"), F.lit(draw).cast("long").alias("draw"))
+    rows = known.where(F.col("rank") <= last).select("text", "toxic").collect()
     return sorted((r.text, r.toxic) for r in rows)
 
 
@@ -130,15 +144,15 @@ def _ascend(texts: list[str], labels: np.ndarray, vocabulary: list[str], rounds:
 def score_text(model: ToxicityModel, text: str | None, blame: float = 0.5) -> tuple[float, list]:
     """Noisy-or score of a whole text and the sentences that reach ``blame`` themselves."""
     text = text or ""
-    spans = sentence_spans(text) or [(0, 0)]
+    clean, found = -math.log1p(math.exp(model.bias)), []
     if not model.weights.keys() & sentence_features(text):  # no sentence has anything to tell apart
-        return 1 - math.exp(-len(spans) * math.log1p(math.exp(model.bias))), []
-    clean, found = 0.0, []
-    for start, end in spans:
+        return 1 - math.exp(clean), found
+    for start, end in sentence_spans(text):
         known = model.weights.keys() & sentence_features(text[start:end])
         z = max(-30.0, min(30.0, model.bias + sum(model.weights[w] for w in sorted(known))))
         p = 1 / (1 + math.exp(-z))
-        clean += math.log1p(-p)
+        if p >= _STANDS_OUT:
+            clean += math.log1p(-p)
         if p >= blame:
             found.append((start, end, p))
     return 1 - math.exp(clean), found
@@ -147,7 +161,7 @@ def score_text(model: ToxicityModel, text: str | None, blame: float = 0.5) -> tu
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """Struct of the document's ``score`` and its offending ``sentences``.
 
-    Null and empty texts hold one empty sentence and score near zero.  Equal
+    Null and empty texts have only the background probability.  Equal
     texts score equally; the whole text counts, however long it is.
     """
     @F.pandas_udf(SCORE_TYPE)

@@ -120,6 +120,8 @@ def test_toxicity_learns_sentences_from_document_labels(spark):
     assert all((r.t.score >= 0.5) == (r.doc_id % 3 == 0 and r.doc_id < 240) for r in rows)
     blamed = {texts[r.doc_id][s.start:s.end].strip() for r in rows for s in r.t.sentences}
     assert blamed == {"you blarged fool"}
+    clean = ". ".join(random.choices(sentences, k=20_000))
+    assert toxicity.score_text(model, clean)[0] < 0.5 <= toxicity.score_text(model, clean + ". you blarged fool")[0]
     assert toxicity.fit([]).weights == {} and toxicity.fit([("a b", 0)] * 9).bias < 0
 
 
@@ -129,6 +131,14 @@ def test_toxicity_learns_from_up_to_8000_documents(spark):
     assert len(toxicity.training_sample(docs, labels)) == 8000
 
 
+def test_toxicity_learns_from_long_documents_within_a_total(spark):
+    docs = _documents(spark, ["a" * 30_000, "b" * 30_000, "c", ""])
+    labels = spark.createDataFrame([(i, 0) for i in range(4)], "doc_id long, toxic int")
+    assert [len(text) for text, _ in toxicity.training_sample(docs, labels)] == [30_000, 30_000, 1]
+    assert sorted(len(text) for text, _ in toxicity.training_sample(docs, labels, max_chars=40_000)) == [1, 30_000]
+    assert toxicity.training_sample(docs, labels, max_chars=0) == []
+
+
 def test_language_of_held_out_texts(spark):
     random.seed(4)
     sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "erf", "ung", "eit"], "cc": ["ção", "lhe", "ou", "ém"]}
