@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import (fingerprints, language, lm_score, mixing, packing, pii, quality, simhash, toxicity,
-                         vectors)
+from cumulus.llm import (concatenation, fingerprints, language, lm_score, mixing, packing, pii, quality, simhash,
+                         toxicity, vectors)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +43,14 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.packed(pieces, docs.count())
 
 
+def concatenate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies when all are joined up and cut every 2048 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = concatenation.concatenated(_table(spark, data_dir, "documents"), vocabulary)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document and the sentences to blame.
 
