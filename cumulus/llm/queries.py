@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm import (concatenation, fingerprints, language, lm_score, mixing, packing, pii, quality, simhash,
-                         toxicity, vectors)
+                         toxicity, vectors, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -126,3 +126,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     scored = docs.select("doc_id", quality.quality(F.col("text"), quality.fit(docs)).alias("score"))
     return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding, in steps of 1/64, one row for each.
+
+    ``deviation`` is null where it doesn't fit in 64 bits.
+    """
+    points = _table(spark, data_dir, "embeddings").select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("x"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("pos", "part")
+    found = whitening.whitened(points).select("vec_id", "n", "deviation", "identity_error", parts)
+    return found.select("vec_id", (F.col("pos") + 1).alias("component"), "n",
+                        F.expr("try_cast(deviation AS long)").alias("deviation"), "part.whitened", "part.explained",
+                        "identity_error")
