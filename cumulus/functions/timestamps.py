@@ -29,3 +29,14 @@ def event_day(text: Column | str) -> Column:
     """Calendar day of a valid event time, else NULL."""
     return F.to_date(parse_event_time(text))
 
+
+def local_micros(time: Column | str) -> Column:
+    """Microseconds since 1970 on the clock of a ``timestamp_ntz``, whatever the session's time zone."""
+    time = F.col(time) if isinstance(time, str) else time
+    minutes = F.unix_date(F.to_date(time)).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
+def micros_day(micros: Column) -> Column:
+    """The day of :func:`local_micros`."""
+    return F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))

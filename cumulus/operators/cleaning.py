@@ -15,8 +15,8 @@ def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def typed_hits(web_events: DataFrame) -> DataFrame:
-    """Valid page hits with a parsed ``event_time`` and its ``event_date``.
+def typed_hits(web_events: DataFrame, *more: str) -> DataFrame:
+    """Valid page hits with a parsed ``event_time``, its ``event_date`` and the columns ``more``.
 
     Exact repeats stay: downstream hit counts include them.  The layout test
     is a filter of its own, so the optimizer evaluates the regular expression
@@ -25,7 +25,7 @@ def typed_hits(web_events: DataFrame) -> DataFrame:
     """
     ts = F.col("event_time").try_cast("timestamp_ntz")
     return (web_events.where(F.col("event_time").rlike(EVENT_TIME_PATTERN))
-            .select("user_id", "device_id", "referrer", "host", "url", ts.alias("event_time"))
+            .select("user_id", "device_id", "referrer", "host", "url", ts.alias("event_time"), *more)
             .where(F.col("event_time").isNotNull())
             .withColumn("event_date", F.to_date("event_time")))
 

@@ -34,6 +34,12 @@ DEVICES = (
 WEB_EVENTS = (
     "user_id bigint, device_id bigint, referrer string, host string, url string, event_time string")
 
+LATE_HITS = f"load_date date, {WEB_EVENTS}"
+
+ACTOR_SNAPSHOTS = "actorid string, film_year int"
+
+TEAM_LOADS = f"load_date date, {TEAMS}"
+
 SOURCES = {
     "player_seasons": PLAYER_SEASONS,
     "actor_films": ACTOR_FILMS,
@@ -42,6 +48,9 @@ SOURCES = {
     "game_details": GAME_DETAILS,
     "devices": DEVICES,
     "web_events": WEB_EVENTS,
+    "late_hits": LATE_HITS,
+    "actor_snapshots": ACTOR_SNAPSHOTS,
+    "team_loads": TEAM_LOADS,
 }
 
 # Natural keys of the source tables; rows equal in the key are copies.

@@ -11,7 +11,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("player_seasons", "actor_films", "teams", "games", "game_details", "devices", "web_events")
+TABLES = ("player_seasons", "actor_films", "teams", "games", "game_details", "devices", "web_events",
+          "late_hits", "actor_snapshots", "team_loads")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
