@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +75,37 @@ def score_reconciliation(games: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("team_id") == F.col("visitor_team_id"), F.col("box"))), zero).alias("box_pts_away"))
     return (sums.where((F.col("pts_home") != F.col("box_pts_home")) | (F.col("pts_away") != F.col("box_pts_away")))
             .select("game_id", "pts_home", "box_pts_home", "pts_away", "box_pts_away"))
+
+
+def strength_ratings(games: DataFrame) -> DataFrame:
+    """Per season and team: games, mean point margin, and a rating that allows for the opponents' strength.
+
+    A rating is the team's mean margin plus the mean rating of its opponents.  Teams
+    linked by games, directly or through others, are rated against each other, and
+    their ratings average 0.  Games without a score, or of a team with itself, don't count.
+
+    Spark reduces the games to one row per pair of teams; what a season's equations
+    take then depends on its number of teams, however many games they play.
+    """
+    played = drop_copies(games, ["game_id"]).where(
+        F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull() & (F.col("home_team_id") != F.col("visitor_team_id")))
+    margin = F.col("pts_home") - F.col("pts_away")
+    sides = F.array(F.struct(F.col("home_team_id").alias("team_id"), F.col("visitor_team_id").alias("opponent_id"),
+                             margin.alias("margin")),
+                    F.struct(F.col("visitor_team_id").alias("team_id"), F.col("home_team_id").alias("opponent_id"),
+                             (-margin).alias("margin")))
+    pairs = (played.select("season", F.inline(sides)).groupBy("season", "team_id", "opponent_id")
+             .agg(F.count(F.lit(1)).alias("games"), F.sum("margin").alias("margin")))
+    return (pairs.groupBy("season").applyInPandas(
+                _season_ratings, "season int, team_id bigint, games bigint, avg_margin double, rating double")
+            .withColumns({name: F.round(name, 6) for name in ("avg_margin", "rating")}))
+
+
+def _season_ratings(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Solve one season.  Of all solutions, the shortest averages 0 in every group of linked teams."""
+    met = pairs.pivot(index="team_id", columns="opponent_id", values="games").fillna(0.0)
+    totals = pairs.groupby("team_id")[["games", "margin"]].sum()
+    equations = np.diag(totals["games"].astype(float)) - met.to_numpy()
+    rating = np.linalg.lstsq(equations, totals["margin"].to_numpy(dtype=float), rcond=1e-10)[0]
+    return pd.DataFrame({"season": pairs["season"].iloc[0], "team_id": totals.index, "games": totals["games"].to_numpy(),
+                         "avg_margin": (totals["margin"] / totals["games"]).to_numpy(), "rating": rating})

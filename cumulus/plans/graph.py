@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cumulus.operators import graph as g
 from cumulus.operators import league
@@ -75,6 +76,62 @@ def graph_edges_load(spark: SparkSession, data_dir: str, store: TableStore | Non
     return publish_unique(store, edges, "edges", EDGES, g.EDGE_COLUMNS[:5], "edge_type")
 
 
+def _season_games(games: DataFrame, lines: DataFrame, wanted) -> tuple[DataFrame, DataFrame]:
+    """The games that meet a condition, and the lines of their players."""
+    games = games.where(wanted)
+    return games, lines.join(games.select("game_id").distinct(), "game_id", "left_semi")
+
+
+def advance_graph(store: TableStore, games: DataFrame, lines: DataFrame, teams: DataFrame, season: int) -> None:
+    """Write the graph through ``season`` from the one stored through the season before.
+
+    The store keeps one version of both tables per season, so a rerun starts from
+    the same graph and replaces only its own.  A missing earlier version is built
+    from all earlier games first.
+    """
+    tables = (("vertices", VERTICES, ["identifier", "type"], "type"), ("edges", EDGES, g.EDGE_COLUMNS[:5], "edge_type"))
+    before, after = f"through_{season - 1}", f"through_{season}"
+    if not all(store.exists(f"{before}/{name}") for name, *_ in tables):
+        old_games, old_lines = _season_games(games, lines, F.col("season") < season)
+        empty = [store.spark.createDataFrame([], schema) for _, schema, *_ in tables]
+        _publish(store, before, tables, g.merged_vertices(empty[0], old_games, old_lines, teams),
+                 g.merged_edges(empty[1], old_lines))
+    vertices, edges = (store.read(f"{before}/{name}", schema) for name, schema, *_ in tables)
+    new_games, new_lines = _season_games(games, lines, F.col("season") == season)
+    _publish(store, after, tables, g.merged_vertices(vertices, new_games, new_lines, teams), g.merged_edges(edges, new_lines))
+
+
+def _publish(store: TableStore, version: str, tables, *frames: DataFrame) -> None:
+    for frame, (name, schema, keys, partition) in zip(frames, tables):
+        publish_unique(store, frame, f"{version}/{name}", schema, keys, partition)
+
+
+def league_graph_refresh(spark: SparkSession, data_dir: str, season: int = 2022,
+                         store: TableStore | None = None) -> DataFrame:
+    """Add one season's games to the stored league graph and return its edge table."""
+    store = store_for(spark, "league_graph", store)
+    games, teams = (read_source(spark, data_dir, name) for name in ("games", "teams"))
+    advance_graph(store, games, _lines(spark, data_dir), teams, season)
+    return store.read(f"through_{season}/edges", EDGES)
+
+
+def team_results_with_player(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Each team's results with and without each of its players, from the stored graph.
+
+    A graph that was never stored is loaded first.
+    """
+    store = store_for(spark, "league_graph", store)
+    for name, load in (("vertices", graph_vertices_load), ("edges", graph_edges_load)):
+        if not store.exists(name):
+            load(spark, data_dir, store)
+    return g.team_results_with_player(store.read("vertices", VERTICES), store.read("edges", EDGES))
+
+
+def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's mean point margin per season, corrected for the strength of its opponents."""
+    return league.strength_ratings(read_source(spark, data_dir, "games"))
+
+
 def player_max_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most points in one game per player name."""
     return g.most_points(_lines(spark, data_dir))
@@ -243,3 +300,20 @@ b AS (SELECT g.game_id, g.pts_home, g.pts_away,
                AS box_pts_away
       FROM g LEFT JOIN d USING (game_id) GROUP BY g.game_id, g.pts_home, g.pts_away)
 SELECT * FROM b WHERE pts_home <> box_pts_home OR pts_away <> box_pts_away"""
+
+LEAGUE_GRAPH_REFRESH_SQL = ("WITH all_lines AS (SELECT * FROM game_details), game_details AS (SELECT * FROM all_lines "
+                            "WHERE game_id IN (SELECT game_id FROM games WHERE season <= 2022)) "
+                            f"SELECT * FROM ({GRAPH_EDGES_LOAD_SQL})")
+
+TEAM_RESULTS_WITH_PLAYER_SQL = """
+WITH g AS (SELECT DISTINCT game_id, CASE WHEN home_team_wins = 1 THEN home_team_id ELSE visitor_team_id END AS winner
+           FROM games),
+d AS (SELECT DISTINCT game_id, player_id, team_id, pts IS NOT NULL AS played FROM game_details),
+names AS (SELECT player_id, max(player_name) AS player_name FROM game_details GROUP BY player_id),
+t AS (SELECT DISTINCT team_id, city || ' ' || nickname AS team FROM teams)
+SELECT CAST(player_id AS VARCHAR) AS player_identifier, CAST(team_id AS VARCHAR) AS team_identifier,
+       any_value(player_name) AS player_name, any_value(team) AS team,
+       count(*) FILTER (WHERE played) AS games_played, count(*) FILTER (WHERE played AND winner = team_id) AS wins_played,
+       count(*) FILTER (WHERE NOT played) AS games_out, count(*) FILTER (WHERE NOT played AND winner = team_id) AS wins_out
+FROM d JOIN g USING (game_id) JOIN names USING (player_id) LEFT JOIN t USING (team_id)
+GROUP BY player_id, team_id"""
