@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions import nth, quality_class, scoring_class
@@ -132,10 +132,14 @@ def actor_years(credits: DataFrame) -> DataFrame:
 
 
 def actors_backfill(years: DataFrame, through: int, since: int | None = None) -> DataFrame:
-    """Actor snapshots for every year from each actor's first film year."""
+    """Actor snapshots for every year from each actor's first film year.
+
+    Without a ``films`` column in ``years`` they hold the actor's state only.
+    """
+    fields = [c for c in ("year", "films", "quality_class", "actor") if c in years.columns]
     per_actor = (years.where(F.col("year") <= through)
                  .groupBy("actorid")
-                 .agg(F.sort_array(F.collect_list(F.struct("year", "films", "quality_class", "actor")))
+                 .agg(F.sort_array(F.collect_list(F.struct(*fields)))
                       .alias("years"))
                  .withColumn("first_year", nth("years", 1)["year"]))
     start = F.col("first_year") if since is None else F.greatest("first_year", F.lit(since))
@@ -144,9 +148,9 @@ def actors_backfill(years: DataFrame, through: int, since: int | None = None) ->
     hist = F.filter("years", lambda y: y["year"] <= F.col("film_year"))
     rows = rows.select("actorid", "film_year", hist.alias("hist"))
     latest = nth("hist", -1)
+    films = [F.flatten(F.transform("hist", lambda y: y["films"])).alias("films")] if "films" in fields else []
     return rows.select(
-        latest["actor"].alias("actor"), "actorid", "film_year",
-        F.flatten(F.transform("hist", lambda y: y["films"])).alias("films"),
+        latest["actor"].alias("actor"), "actorid", "film_year", *films,
         latest["quality_class"].alias("quality_class"),
         (latest["year"] == F.col("film_year")).alias("is_active"))
 
@@ -165,3 +169,31 @@ def actors_step(previous: DataFrame, today_years: DataFrame, year: int) -> DataF
         F.concat(F.coalesce("p_films", empty), F.coalesce("t_films", empty)).alias("films"),
         F.when(active, F.col("t_quality_class")).otherwise(F.col("p_quality_class")).alias("quality_class"),
         active.alias("is_active"))
+
+
+def missing_snapshots(credits: DataFrame, snapshots: DataFrame, through: int) -> DataFrame:
+    """Years without a stored snapshot, from an actor's first known year to ``through``.
+
+    Each actor's stored years are gathered once; there are no more than years in the calendar.
+    """
+    known = credits.select("actorid", "year", F.lit(None).cast("int").alias("stored")).unionByName(
+        snapshots.select("actorid", F.col("film_year").alias("year"), F.col("film_year").alias("stored")))
+    actors = known.groupBy("actorid").agg(F.min("year").alias("first_year"), F.collect_set("stored").alias("stored"))
+    needed = F.sequence("first_year", F.lit(through))
+    return (actors.where(F.col("first_year") <= through)
+            .select("actorid", F.explode(F.array_except(needed, "stored")).alias("missing_year"), "first_year"))
+
+
+def cast_tiers(credits: DataFrame) -> DataFrame:
+    """Per film: its cast by the quality tier each actor held before the film's year, and its mean rating."""
+    by_year = Window.partitionBy("actorid").orderBy("year")
+    held = actor_years(credits).select("actorid", "year", F.lag("year").over(by_year).alias("earlier"),
+                                       F.lag("quality_class").over(by_year).alias("tier"))
+    rated = F.count("rating")
+    tiers = {"stars": "star", "good": "good", "average": "average", "bad": "bad"}
+    return credits.join(held, ["actorid", "year"]).groupBy("filmid").agg(
+        F.count(F.lit(1)).alias("cast_size"),
+        *[F.count_if(F.col("tier") == tier).alias(name) for name, tier in tiers.items()],
+        F.count_if(F.col("tier").isNull() & F.col("earlier").isNotNull()).alias("unrated"),
+        F.count_if(F.col("earlier").isNull()).alias("newcomers"),
+        F.when(rated > 0, F.sum(F.col("rating").cast("decimal(4,1)")).cast("double") / rated).alias("avg_rating"))

@@ -50,31 +50,30 @@ def scd2_backfill(snapshots: DataFrame, key: Sequence[str], period: str, tracked
 
 
 def scd2_increment(dimension: DataFrame, snapshot: DataFrame, key: Sequence[str], tracked: Sequence[str],
-                   period: int, start: str = "start", end: str = "end", current: str = "current",
+                   period, start: str = "start", end: str = "end", current: str = "current",
                    carry: Sequence[str] = ()) -> DataFrame:
-    """Merge the snapshot of ``period`` into a dimension built through ``period - 1``.
+    """Merge the snapshot of ``period`` into a dimension built through an earlier one.
 
-    Closed runs pass through.  Each open run (ending at ``period - 1``) meets
-    the key's snapshot in one full outer join: unchanged runs extend to
-    ``period``, changed ones are kept and followed by a one-period run, keys
-    without a snapshot keep their run, and new keys open run 0.  ``carry``
-    columns take the snapshot's value when there is one.
+    Each key's latest run meets the key's snapshot in one full outer join: an
+    unchanged run extends to ``period``, also over periods that left the key out; a
+    changed one is kept and followed by a one-period run.  Keys without a snapshot
+    keep their runs and new keys open run 0.  ``carry`` columns take the snapshot's
+    value on all runs when there is one.
     """
     key = list(key)
-    open_rows = dimension.where(F.col(end) == period - 1)
-    closed = dimension.where(F.col(end) != period - 1)
-    o = open_rows.select(*key, *[F.col(c).alias("o_" + c) for c in
-                                 [*tracked, *carry, "streak_identifier", start, end]])
+    latest = Window.partitionBy(*key).orderBy(F.col(start).desc())
+    old_columns = [*tracked, *carry, "streak_identifier", start, end]
+    o = dimension.select(*key, *[F.col(c).alias("o_" + c) for c in old_columns],
+                         (F.row_number().over(latest) == 1).alias("_latest"))
     s = snapshot.select(*key, *[F.col(c).alias("s_" + c) for c in [*tracked, *carry]],
                         F.lit(True).alias("_seen"))
     j = o.join(s, key, "full")
-    has_open = F.col("o_streak_identifier").isNotNull()
     has_snap = F.col("_seen").isNotNull()
-    same = has_open & has_snap & _same("o_", "s_", tracked)
+    same = F.col("_latest") & has_snap & _same("o_", "s_", tracked)
 
     def run(prefix: str, streak, first, last):
         fields = [F.col(prefix + c).alias(c) for c in tracked]
-        fields += [F.coalesce(F.col("s_" + c), F.col("o_" + c)).alias(c) for c in carry]
+        fields += [(F.when(has_snap, F.col("s_" + c)).otherwise(F.col("o_" + c))).alias(c) for c in carry]
         return F.struct(*fields, streak.cast("bigint").alias("streak_identifier"),
                         first.alias(start), last.alias(end))
 
@@ -82,19 +81,10 @@ def scd2_increment(dimension: DataFrame, snapshot: DataFrame, key: Sequence[str]
     old = run("o_", F.col("o_streak_identifier"), F.col("o_" + start),
               F.when(same, p).otherwise(F.col("o_" + end)))
     new = run("s_", F.coalesce(F.col("o_streak_identifier") + 1, F.lit(0)), p, p)
-    runs = (F.when(~has_snap, F.array(old))
-            .when(~has_open, F.array(new))
-            .when(same, F.array(old))
+    runs = (F.when(F.col("_latest").isNull(), F.array(new))
+            .when(~F.col("_latest") | ~has_snap | same, F.array(old))
             .otherwise(F.array(old, new)))
-    merged = j.select(*key, F.inline(runs))
-    cols = [*key, *tracked, *carry, "streak_identifier", start, end]
-    out = merged.select(*cols).unionByName(closed.select(*cols))
-    if carry:
-        # carried values (a display name) follow the latest run to every run
-        w = Window.partitionBy(*key).orderBy(F.col(start).desc())
-        out = out.select(*key, *tracked, *[F.first(c).over(w).alias(c) for c in carry],
-                         "streak_identifier", start, end)
-    return out.withColumn(current, F.lit(period))
+    return j.select(*key, F.inline(runs)).withColumn(current, p)
 
 
 def range_audit(dimension: DataFrame, key: Sequence[str], start: str, end: str, current: str) -> DataFrame:

@@ -61,6 +61,11 @@ def actors_cumulative_step(spark: SparkSession, data_dir: str, year: int = 1975,
     return store.read_partition(SNAPSHOTS, ACTORS, "film_year", year)
 
 
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actors' years without their films, which the dimension doesn't need."""
+    return _years(spark, data_dir).drop("films")
+
+
 def _scd_backfill(years: DataFrame, cutoff: int, stamp: int) -> DataFrame:
     snaps = cum.actors_backfill(years, cutoff)
     return scd.scd2_backfill(snaps, ["actorid"], "film_year", ["quality_class", "is_active"],
@@ -72,7 +77,7 @@ def actors_scd_backfill(spark: SparkSession, data_dir: str, cutoff: int = 2006,
                         store: TableStore | None = None) -> DataFrame:
     """Type 2 actor dimension from yearly snapshots up to a cutoff year."""
     store = store_for(spark, DIMENSION, store)
-    store.replace(_scd_backfill(_years(spark, data_dir), cutoff, stamp), f"{DIMENSION}_{cutoff}")
+    store.replace(_scd_backfill(_states(spark, data_dir), cutoff, stamp), f"{DIMENSION}_{cutoff}")
     return store.read(f"{DIMENSION}_{cutoff}", ACTORS_SCD)
 
 
@@ -84,7 +89,7 @@ def actors_scd_increment(spark: SparkSession, data_dir: str, year: int = 2007,
     version and replaces only its own.
     """
     store = store_for(spark, DIMENSION, store)
-    years = _years(spark, data_dir)
+    years = _states(spark, data_dir)
     before, after = f"{DIMENSION}_{year - 1}", f"{DIMENSION}_{year}"
     if not store.exists(before):
         store.replace(_scd_backfill(years, year - 1, year - 1), before)
@@ -97,6 +102,18 @@ def actors_scd_increment(spark: SparkSession, data_dir: str, year: int = 2007,
     return store.read(after, ACTORS_SCD)
 
 
+def actor_films_yearly_snapshot_audit(spark: SparkSession, data_dir: str, through: int | None = None) -> DataFrame:
+    """Years that the stored actor snapshots lack, for every actor known from films or snapshots."""
+    snapshots = read_source(spark, data_dir, "actor_snapshots")
+    through = last_value(snapshots, "film_year") if through is None else through
+    return cum.missing_snapshots(read_source(spark, data_dir, "actor_films"), snapshots, through or 0)
+
+
+def film_cast_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film's cast by the quality tier the actors held before it."""
+    return cum.cast_tiers(actor_credits(spark, data_dir))
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------
 
 _YEARS_CTE = """
@@ -155,3 +172,21 @@ GROUP BY n.actor, s.actorid, s.sid"""
 
 ACTORS_SCD_BACKFILL_SQL = _scd_sql(2006, 2007)
 ACTORS_SCD_INCREMENT_SQL = _scd_sql(2007, 2007)
+
+ACTOR_FILMS_YEARLY_SNAPSHOT_AUDIT_SQL = """
+WITH known AS (SELECT actorid, year FROM actor_films UNION SELECT actorid, film_year FROM actor_snapshots),
+firsts AS (SELECT actorid, min(year) AS first_year FROM known GROUP BY actorid),
+years AS (SELECT unnest(range((SELECT min(year) FROM known), (SELECT max(film_year) + 1 FROM actor_snapshots))) AS y)
+SELECT f.actorid, CAST(y AS INTEGER) AS missing_year, f.first_year FROM firsts f JOIN years ON y >= f.first_year
+WHERE NOT EXISTS (SELECT 1 FROM actor_snapshots s WHERE s.actorid = f.actorid AND s.film_year = y)"""
+
+FILM_CAST_TIERS_SQL = _YEARS_CTE + """,
+held AS (SELECT af.*, y.year AS earlier, y.quality_class AS tier FROM af ASOF LEFT JOIN yt y
+         ON af.actorid = y.actorid AND af.year > y.year)
+SELECT filmid, count(*) AS cast_size, count(*) FILTER (WHERE tier = 'star') AS stars,
+       count(*) FILTER (WHERE tier = 'good') AS good, count(*) FILTER (WHERE tier = 'average') AS average,
+       count(*) FILTER (WHERE tier = 'bad') AS bad,
+       count(*) FILTER (WHERE tier IS NULL AND earlier IS NOT NULL) AS unrated,
+       count(*) FILTER (WHERE earlier IS NULL) AS newcomers,
+       CASE WHEN count(rating) > 0 THEN CAST(sum(CAST(rating AS DECIMAL(4, 1))) AS DOUBLE) / count(rating) END AS avg_rating
+FROM held GROUP BY filmid"""

@@ -87,6 +87,10 @@ ACTORS_SCD = (
     "actor string, actorid string, streak_identifier bigint, quality_class string, "
     "is_active boolean, start_year int, end_year int, current_year int")
 
+TEAM_HISTORY = (
+    "team_id bigint, streak_identifier bigint, arena string, arenacapacity int, start_load date, "
+    "end_load date, current_load date")
+
 USER_DEVICES_CUMULATED = (
     "user_id string, browser_type string, active_dt date, dates_active array<date>")
 

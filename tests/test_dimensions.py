@@ -2,7 +2,9 @@ import pytest
 
 from cumulus.operators import cumulative as cum
 from cumulus.operators import scd
-from cumulus.plans import actors, players
+from cumulus.plans import actors, players, teams
+from cumulus.plans.common import store_for
+from cumulus.sources.schemas import TEAM_HISTORY
 from tests.reference import assert_same_rows
 
 CASES = [
@@ -20,6 +22,9 @@ CASES = [
     (actors.actors_cumulative_step, actors.ACTORS_CUMULATIVE_STEP_SQL),
     (actors.actors_scd_backfill, actors.ACTORS_SCD_BACKFILL_SQL),
     (actors.actors_scd_increment, actors.ACTORS_SCD_INCREMENT_SQL),
+    (actors.actor_films_yearly_snapshot_audit, actors.ACTOR_FILMS_YEARLY_SNAPSHOT_AUDIT_SQL),
+    (actors.film_cast_tiers, actors.FILM_CAST_TIERS_SQL),
+    (teams.team_vertices_history, teams.TEAM_VERTICES_HISTORY_SQL),
 ]
 
 
@@ -28,7 +33,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("job,sql", CASES[1:3] + CASES[5:7] + CASES[10:12],
+@pytest.mark.parametrize("job,sql", CASES[1:3] + CASES[5:7] + CASES[10:12] + CASES[14:],
                          ids=lambda c: getattr(c, "__name__", "sql"))
 def test_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
@@ -82,3 +87,33 @@ def test_increment_cases(spark, today, expected):
     out = scd.scd2_increment(dim, snap, ["k"], ["v"], 3).orderBy("start").collect()
     assert [(r.streak_identifier, r.v, r.start, r.end) for r in out] == expected
     assert all(r.current == 3 for r in out)
+
+
+def test_key_returns_after_a_missing_snapshot(spark):
+    dim = spark.createDataFrame([("k", 0, "A", "x", 1, 1, 4), ("k", 1, "B", "x", 2, 2, 4), ("l", 0, "B", "y", 1, 4, 4)],
+                                "k string, streak_identifier bigint, v string, name string, start int, end int, current int")
+
+    def after(value):
+        snap = spark.createDataFrame([("k", value, "z")], "k string, v string, name string")
+        rows = scd.scd2_increment(dim, snap, ["k"], ["v"], 5, carry=["name"]).orderBy("k", "start").collect()
+        return [(r.k, r.streak_identifier, r.v, r.name, r.start, r.end) for r in rows]
+
+    others = [("l", 0, "B", "y", 1, 4)]
+    assert after("A") == [("k", 0, "A", "z", 1, 1), ("k", 1, "B", "z", 2, 2), ("k", 2, "A", "z", 5, 5), *others]
+    assert after("B") == [("k", 0, "A", "z", 1, 1), ("k", 1, "B", "z", 2, 5), *others]
+
+
+def test_actor_dimension_shuffles_no_films(spark, sf0001):
+    plan = actors._scd_backfill(actors._states(spark, sf0001), 2006, 2007)._jdf.queryExecution().executedPlan().toString()
+    assert "filmid" in plan and "votes" not in plan  # filmid only tells repeated credits apart
+
+
+def test_team_loads_one_by_one(spark, odd):
+    store = store_for(spark, "team_history_test")
+    loads = teams.team_loads(spark, odd)
+    dates = sorted(r[0] for r in loads.select("load_date").distinct().collect())[:12]
+    for date in [*dates, dates[-1]]:
+        teams.advance_team_history(store, loads, date)
+    got = store.read(f"team_history_{dates[-1]}", TEAM_HISTORY)
+    want = teams.team_history(loads, dates[-1])
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
