@@ -34,7 +34,8 @@ def later_hit_counts(hits: DataFrame, target: str) -> DataFrame:
     total, so hits at the same instant never count each other.
     """
     day = ["user_id", "event_date"]
-    minute_of_day = F.hour("event_time") * 60 + F.minute("event_time")
+    # Never null, so both sides of the join below read the hits alike and Spark shuffles them once.
+    minute_of_day = F.coalesce(F.hour("event_time") * 60 + F.minute("event_time"), F.lit(0))
     is_target = (F.col("url") == F.lit(target)).cast("long")
     rows = hits.withColumns({"minute": minute_of_day, "_t": is_target})
     minutes = rows.groupBy(*day, "minute").agg(F.count(F.lit(1)).alias("_n_min"), F.sum("_t").alias("_t_min"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.operators.components import link_components
+from cumulus.session import shared_root
 
 
 def connected_components(members: DataFrame, node: str, group: str) -> DataFrame:
@@ -27,6 +28,7 @@ def connected_components(members: DataFrame, node: str, group: str) -> DataFrame
     ``members`` holds ``(node, group)`` rows.  Linking each member of a group to
     the group's smallest member connects the same nodes as linking all pairs.
     """
+    shared_root(members.sparkSession)
     m = members.select(node, group).distinct().checkpoint()
     smallest = m.groupBy(group).agg(F.min(node).alias("_first"))
     linked = link_components(m.join(smallest, group).select(node, "_first"), node, "_first")
@@ -55,6 +57,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str, damping: float = 0.8
     returns both the convergence measure and the next dangling mass.  Every
     iteration shrinks the error by ``damping``, so the loop always ends.
     """
+    shared_root(nodes.sparkSession)
     nodes = nodes.select(F.col(node).alias("id")).distinct().checkpoint()
     edges = edges.checkpoint()
     n = nodes.count()
@@ -83,6 +86,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str, damping: float = 0.8
 
 def hop_distances(members: DataFrame, node: str, group: str, source) -> DataFrame:
     """Breadth-first hop counts from ``source`` through shared groups (source at 0)."""
+    shared_root(members.sparkSession)
     m = members.select(node, group).distinct().checkpoint()
     visited = m.where(F.col(node) == F.lit(source)).select(node).distinct().withColumn("hops", F.lit(0))
     visited = visited.checkpoint()

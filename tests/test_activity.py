@@ -1,5 +1,9 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from cumulus.functions import dates_mask, mask_dates
 from cumulus.plans import activity as plans
 from tests.reference import assert_same_rows
 
@@ -25,3 +29,17 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
 def test_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("width,days,order", [(8, 7, "oldest_low"), (8, 7, "recent_low"), (62, 61, "recent_low"),
+                                              (62, 40, "oldest_low"), (2, 1, "recent_low")])
+def test_masks_of_any_width_and_order(spark, width, days, order):
+    as_of = dt.date(2023, 1, 31)
+    ages = [0, 1, 2, 6, 7, 8, 39, 40, 41, 60, 61, 62]
+    dates = spark.createDataFrame([([as_of - dt.timedelta(days=age) for age in ages],), (None,)], "dates array<date>")
+    masks = dates.select(dates_mask(F.col("dates"), as_of, width, days, order).alias("mask"))
+    seen = [age for age in ages if 1 <= age <= days]
+    want = sum(1 << (width - age if order == "oldest_low" else age) for age in seen)
+    assert [r.mask for r in masks.collect()] == [want, 0]
+    back = masks.select(mask_dates(F.col("mask"), as_of, width, order).alias("dates")).first().dates
+    assert sorted((as_of - date).days for date in back) == seen

@@ -54,3 +54,11 @@ def test_funnel_pairs_and_equal_times(spark):
     assert (out["/"].num_of_hits, out["/"].signed_up, out["/"].pct_signed_up) == (2, 1.0, 50.0)
     assert (out["/a"].num_of_hits, out["/a"].signed_up, out["/a"].pct_signed_up) == (1, 1.0, 100.0)
     assert "/signup" not in out
+
+
+@pytest.mark.parametrize("job", [plans.signup_funnel, plans.two_step_funnel, plans.daily_signup_funnel])
+def test_funnels_read_the_hits_once(spark, sf0001, job):
+    df = job(spark, sf0001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1

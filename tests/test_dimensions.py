@@ -117,3 +117,12 @@ def test_team_loads_one_by_one(spark, odd):
     got = store.read(f"team_history_{dates[-1]}", TEAM_HISTORY)
     want = teams.team_history(loads, dates[-1])
     assert sorted(map(str, got.collect())) == sorted(map(str, want.select(got.columns).collect()))
+
+
+def test_range_audit_names_every_problem(spark):
+    rows = [("good", 1, 2, 5), ("good", 3, 5, 5), ("gap", 1, 2, 5), ("gap", 4, 5, 5), ("overlap", 1, 3, 5), ("overlap", 3, 5, 5),
+            ("reversed", 5, 4, 5), ("open", 1, 4, 5), ("twice", 1, 5, 5), ("twice", 1, 5, 5)]
+    dim = spark.createDataFrame(rows, "k string, start int, end int, current int")
+    found = {tuple(r) for r in scd.range_audit(dim, ["k"], "start", "end", "current").collect()}
+    assert found == {("gap", 4, "gap"), ("overlap", 3, "overlap"), ("reversed", 5, "reversed"), ("reversed", 5, "open_end"),
+                     ("open", 1, "open_end"), ("twice", 1, "duplicate_key"), ("twice", 1, "overlap")}

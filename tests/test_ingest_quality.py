@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cumulus.plans import approx, ingest
+from cumulus.plans.common import VALID_HITS_CTE
 from tests.reference import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -57,24 +58,48 @@ def test_approx_unique_users_within_bound(spark, sf001):
             assert abs(got[key] - n) <= 0.05 * n
 
 
+def _share_between(values, value) -> tuple[float, float]:
+    """Shares of the values below ``value`` and up to it."""
+    return sum(v < value for v in values) / len(values), sum(v <= value for v in values) / len(values)
+
+
 def test_approx_quantiles_are_near_rank(spark, sf001):
-    per_user = {}
-    _, rows = duckdb_rows(EXACT_USERS.replace("count(DISTINCT user_id) AS n", "user_id, count(*) AS n")
-                          .replace("GROUP BY ALL", "GROUP BY 1, 2, 3"), sf001)
-    for d, _h, _u, n in rows:
-        per_user.setdefault(d, []).append(n)
+    per_day = {}
+    _, rows = duckdb_rows(f"WITH {VALID_HITS_CTE} SELECT event_date, user_id, count(*) FROM valid_hits "
+                          "WHERE user_id IS NOT NULL GROUP BY ALL", sf001)
+    for day, _user, n in rows:
+        per_day.setdefault(day, []).append(n)
     got = approx.approx_hits_per_user_quantiles(spark, sf001).collect()
-    assert got
+    assert {r.event_date: r.users for r in got} == {day: len(counts) for day, counts in per_day.items()}
     for r in got:
-        assert r.users > 0 and r.p50 <= r.p90 <= r.p99
-
-
-def test_top_urls_rank_by_count(spark, sf001):
-    top = approx.approx_top_urls(spark, sf001)
-    per_day = top.groupBy("event_date").agg(F.count("*").alias("n"), F.max("rank").alias("m")).collect()
-    assert all(r.n == r.m <= 10 for r in per_day)
-
-
-def test_points_percentiles(spark, sf001):
-    rows = approx.approx_player_points_percentiles(spark, sf001).collect()
-    assert rows and all(r.p25 <= r.p50 <= r.p75 <= r.p90 and 0 <= r.share_star <= 1 for r in rows)
+        for quantile, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            below, upto = _share_between(per_day[r.event_date], value)
+            assert below - 0.01 <= quantile <= upto + 0.01
+
+
+def test_top_urls_are_the_most_visited(spark, sf001):
+    _, rows = duckdb_rows(f"WITH {VALID_HITS_CTE} SELECT event_date, url, count(*) FROM valid_hits GROUP BY ALL", sf001)
+    counts = {}
+    for day, url, n in rows:
+        counts.setdefault(day, {})[url] = n
+    found = {}
+    for r in approx.approx_top_urls(spark, sf001).collect():
+        found.setdefault(r.event_date, []).append((r["rank"], r.approx_hits, r.url))
+    assert found.keys() == counts.keys()
+    for day, top in found.items():
+        assert all(counts[day][url] == n for _, n, url in top)
+        assert [n for _, n, _ in sorted(top)] == sorted(counts[day].values(), reverse=True)[:10]
+
+
+def test_points_percentiles_are_near_rank(spark, sf001):
+    _, rows = duckdb_rows("SELECT DISTINCT season, player_name, pts FROM player_seasons WHERE pts IS NOT NULL", sf001)
+    points = {}
+    for season, _name, pts in rows:
+        points.setdefault(season, []).append(pts)
+    got = approx.approx_player_points_percentiles(spark, sf001).collect()
+    assert {r.season for r in got} == points.keys()
+    for r in got:
+        for quantile, value in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.9, r.p90)):
+            below, upto = _share_between(points[r.season], value)
+            assert below - 0.01 <= quantile <= upto + 0.01
+        assert r.share_star == pytest.approx(sum(pts > 20 for pts in points[r.season]) / len(points[r.season]), abs=0.01)
