@@ -195,24 +195,25 @@ def test_mix_meets_its_targets(spark):
     assert empty.steps == []
 
 
-def test_language_model_scores_match_plain_counting(spark, texts):
-    pairs, uses = Counter(), Counter()
+@pytest.mark.parametrize("part,bucket", [(4_000_000, 24_000_000), (3_000, 10_000)])
+def test_language_model_scores_match_plain_counting(spark, texts, monkeypatch, part, bucket):
+    monkeypatch.setattr(lm_score, "_PART", part)
+    monkeypatch.setattr(lm_score, "_BUCKET", bucket)
+    texts = [*texts, "hello", "Hello", "hello", "unheard"]
     split = [(t or "").lower().split() for t in texts]
-    for words in split:
-        pairs.update(zip([None, *words], words))
-        uses.update(words)
-    total = sum(uses.values())
     got = {r.doc_id: r for r in lm_score.scores(_documents(spark, texts)).collect()}
     for i, words in enumerate(split):
-        own, logs, backed = Counter(zip([None, *words], words)), 0.0, Counter()
-        for (a, b), n in own.items():
-            if pairs[a, b] > n:
-                logs += n * np.log((pairs[a, b] - n) / max(1, uses[a]))
+        others = split[:i] + split[i + 1:]
+        uses, pairs = Counter(w for o in others for w in o), Counter(p for o in others for p in zip(o, o[1:]))
+        total, logs = sum(uses.values()), 0.0
+        for before, word in zip([None, *words], words):
+            if pairs[before, word]:
+                logs += np.log(pairs[before, word] / uses[before])
             else:
-                backed[b] += n
-        logs += sum(n * np.log(0.4 / total * max(uses[b] - n, 0.5)) for b, n in backed.items())
+                logs += np.log((0.4 if before else 1) * (uses[word] or 0.5) / total)
         assert got[i].n_words == len(words)
         assert got[i].score == pytest.approx(logs / len(words)) if words else got[i].score is None
+        assert not words or got[i].score <= 0
 
 
 def test_quality_learns_from_votes_alone(spark):
