@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -30,13 +31,26 @@ from cumulus.llm.batches import by_text_size
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"  # its id follows the ranked ones
+# White space so long that the split pattern would run out of memory; it is one piece, but for a last character before text.
+_LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}(?=[^\S\x1c-\x1f][\S\x1c-\x1f]|\Z)")
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoder(ranks: bytes) -> Callable[[str], list[int]]:
+    """A function from a text to its ids."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=table,
-                             special_tokens={_END_OF_TEXT: len(table)})
+    words = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={_END_OF_TEXT: len(table)})
+    blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, start = [], 0
+        if len(text) >= 100_000:
+            for blank in _LONG_BLANK.finditer(text):
+                ids += words.encode(text[start:blank.start()], allowed_special="all") + blanks.encode_ordinary(blank[0])
+                start = blank.end()
+        return ids + words.encode(text[start:], allowed_special="all")
+
+    return encode
 
 
 def cut(ids: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -58,9 +72,9 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, size: int = 2048, end_id:
 
     def encode(batches):
         for batch in by_text_size(batches, "text"):
-            encoding, rows = _encoding(ranks.value), []
+            encode_text, rows = encoder(ranks.value), []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.array(encoding.encode(text or "", allowed_special="all") + [end_id], dtype="<u4")
+                ids = np.array(encode_text(text or "") + [end_id], dtype="<u4")
                 rows += [(doc_id, n, start, length, ids[start:start + length].tobytes())
                          for n, (start, length) in enumerate(cut(ids, size))]
             doc_id, piece, start, length, ids = zip(*rows)

@@ -12,6 +12,7 @@ anything else then point at identifiers whose format no rule knows.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,32 +23,48 @@ KINDS = ("email", "ip", "card", "phone", "identifier")
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 Span = tuple[str, int, int]
 
-_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
+_LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_DOTTED = re.compile(r"[0-9][0-9.]*")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"\(?[0-9][\x20().0-9-]*[0-9]")
-_ADDRESS = re.compile(r"[^\s@<>\"']+@[^\s@<>\"',;]+")
+_NAME = re.compile(r"[^\s@<>\"']*")
+_HOST = re.compile(r"[^\s@<>\"',;]+")
 _WORD_BEFORE = re.compile(r"([^\W\d_]+)[\W_]*\Z")
 _REACH = 32  # characters in which the word before an entity must lie
 
 
-def _emails(text: str) -> Iterator[Span]:
-    """Leftmost matches of local part, @ and dotted domain, found from each @ (linear in the text)."""
+def _around_at(text: str, before: re.Pattern, after: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Leftmost matches of ``before``, @ and ``after``, found outwards from each @ (linear in the text)."""
     at, free = text.find("@"), 0
     while at >= 0:
-        reach = 64
-        while (start := _LOCAL.search(text, max(free, at - reach), at).start()) == max(free, at - reach) > free:
+        reach, start = 64, at
+        while start > free and at - start < reach:
+            window = text[max(free, at - reach):at][::-1]
+            start = at - before.match(window).end()
+            if at - start < len(window):
+                break
             reach *= 4
-        domain = _DOMAIN.match(text, at + 1) if start < at else None
-        if domain:
-            free = domain.end()
-            yield "email", start, free
+        found = after.match(text, at + 1) if start < at else None
+        if found:
+            free = found.end()
+            yield start, free
         at = text.find("@", max(at + 1, free))
 
 
+def _ips(text: str) -> Iterator[tuple[int, int]]:
+    """Every four numbers in a row with dots between them, if none is above 255."""
+    for run in _DOTTED.finditer(text):
+        parts, start = run[0].split("."), run.start()
+        for first in range(0, len(parts) - 3, 4):
+            four = parts[first:first + 4]
+            end = start + sum(map(len, four)) + 3
+            if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in four):
+                yield start, end
+            start = end + 1
+
+
 def _luhn(digits: str) -> bool:
     doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
     return (doubled + sum(map(int, digits[::-2]))) % 10 == 0
@@ -55,12 +72,8 @@ def _luhn(digits: str) -> bool:
 
 def base_spans(text: str) -> list[Span]:
     """Entities found by format, by start and then kind."""
-    found = list(_emails(text))
-    for run in _DOTTED.finditer(text):
-        if run[0].count(".") >= 3:
-            for m in _IP.finditer(text, *run.span()):
-                if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in m[0].split(".")):
-                    found.append(("ip", *m.span()))
+    found = [("email", *span) for span in _around_at(text, _LOCAL, _DOMAIN)]
+    found += [("ip", *span) for span in _ips(text)]
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if 14 <= len(digits) <= 19 and _luhn(digits):
@@ -73,13 +86,19 @@ def base_spans(text: str) -> list[Span]:
 
 def contexts(text: str, base: list[Span]) -> Iterator[tuple[str, int, int, bool]]:
     """(pattern, start, end, seed) of each entity and of each number or address that might be one."""
-    taken = [(start, end) for _, start, end in base]
+    starts, ends = [], []  # of what the entities cover, without overlaps
+    for _, start, end in base:
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     spans = [(start, end, "address" if kind == "email" else "number", True) for kind, start, end in base]
     spans += [(*m.span(), "number", False) for m in _NUMBER.finditer(text) if sum(c.isdigit() for c in m[0]) >= 7]
-    if "@" in text:
-        spans += [(*m.span(), "address", False) for m in _ADDRESS.finditer(text)]
+    spans += [(*span, "address", False) for span in _around_at(text, _NAME, _HOST)]
     for start, end, shape, seed in spans:
-        if seed or not any(a < end and start < b for a, b in taken):
+        covered = bisect_left(starts, end)  # the last one that starts before the end
+        if seed or not covered or ends[covered - 1] <= start:
             word = _WORD_BEFORE.search(text[max(0, start - _REACH):start])
             if word:
                 yield f"{word[1].lower()} {shape}", start, end, seed
