@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.functions import duration_seconds
@@ -77,6 +77,22 @@ def score_reconciliation(games: DataFrame, lines: DataFrame) -> DataFrame:
             .select("game_id", "pts_home", "box_pts_home", "pts_away", "box_pts_away"))
 
 
+def home_records(games: DataFrame, history: DataFrame) -> DataFrame:
+    """Per home team and arena: games, wins, seats, and the first and last game.
+
+    ``history`` is the team dimension over loads.  On the day of a game, the run that
+    started last is in force; games before a team's first load have no arena.
+    """
+    next_start = F.lead("start_load").over(Window.partitionBy("team_id").orderBy("start_load"))
+    runs = history.select(F.col("team_id").alias("home_team_id"), "arena", "arenacapacity", "start_load",
+                          F.coalesce(next_start, F.lit("9999-12-31").cast("date")).alias("next_load"))
+    g, day = decided_games(games), F.col("game_date_est")
+    in_force = ((g["home_team_id"] == runs["home_team_id"]) & (day >= F.col("start_load")) & (day < F.col("next_load")))
+    return (g.join(runs, in_force, "left").groupBy(g["home_team_id"].alias("team_id"), "arena").agg(
+        F.count(F.lit(1)).alias("home_games"), F.count_if(F.col("home_team_wins") == 1).alias("home_wins"),
+        F.sum("arenacapacity").alias("seats"), F.min(day).alias("first_game"), F.max(day).alias("last_game")))
+
+
 def strength_ratings(games: DataFrame) -> DataFrame:
     """Per season and team: games, mean point margin, and a rating that allows for the opponents' strength.
 

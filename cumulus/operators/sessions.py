@@ -37,6 +37,30 @@ def user_sessions(hits: DataFrame, idle_seconds: int = 1800) -> DataFrame:
         F.sum("pages").alias("pages"))
 
 
+def page_flow(hits: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """Per page and the page visited next: hits, and their share of all hits of the page.
+
+    A visit ends, and ``next_url`` is null, when the user's next hit comes
+    ``idle_seconds`` or more later.  ``hits`` are distinct rows with a user; equal
+    times are ordered by url.  The next hit lies in the same stretch of
+    ``idle_seconds`` or is the first of the stretch after it.
+    """
+    idle = idle_seconds * 1_000_000
+    # Never null, so both sides of the join read the hits alike and Spark shuffles them once.
+    stretch = F.coalesce(F.floor(F.col("at") / idle), F.lit(0))
+    in_order = Window.partitionBy("user_id", "stretch").orderBy("at", "url")
+    steps = (hits.select("user_id", "url", local_micros("event_time").alias("at")).withColumn("stretch", stretch)
+             .select("*", F.lead(F.struct("at", "url")).over(in_order).alias("following"),
+                     F.row_number().over(in_order).alias("place")))
+    firsts = steps.where("place = 1").select("user_id", (F.col("stretch") - 1).alias("stretch"),
+                                             F.struct("at", "url").alias("later"))
+    following = F.coalesce("following", "later")
+    counts = (steps.join(firsts, ["user_id", "stretch"], "left")
+              .groupBy("url", F.when(following["at"] - F.col("at") < idle, following["url"]).alias("next_url"))
+              .agg(F.count(F.lit(1)).alias("hits")))
+    return counts.withColumn("pct", F.col("hits") * 100.0 / F.sum("hits").over(Window.partitionBy("url")))
+
+
 def last_seen_users(hits: DataFrame) -> DataFrame:
     """Logged-out hits with the user last seen on the same device: an as-of join.
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators import scd
+from cumulus.operators import league, scd
 from cumulus.operators.cleaning import drop_copies
 from cumulus.plans.common import last_value, store_for
 from cumulus.sources import TableStore, read_source
@@ -50,6 +50,13 @@ def team_vertices_history(spark: SparkSession, data_dir: str, store: TableStore
     return store.read(f"team_history_{latest}", TEAM_HISTORY)
 
 
+def home_record_by_arena(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's home record in every arena it has used."""
+    loads = team_loads(spark, data_dir)
+    history = team_history(loads, last_value(loads, "load_date"))
+    return league.home_records(read_source(spark, data_dir, "games"), history)
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------
 
 TEAM_VERTICES_HISTORY_SQL = """
@@ -62,3 +69,11 @@ SELECT team_id, CAST(streak AS BIGINT) AS streak_identifier, any_value(arena) AS
        any_value(arenacapacity) AS arenacapacity, min(load_date) AS start_load, max(load_date) AS end_load,
        (SELECT max(load_date) FROM team_loads) AS current_load
 FROM streaks GROUP BY team_id, streak"""
+
+HOME_RECORD_BY_ARENA_SQL = """
+WITH l AS (SELECT DISTINCT load_date, team_id, arena, arenacapacity FROM team_loads),
+g AS (SELECT DISTINCT game_id, home_team_id, game_date_est, home_team_wins FROM games WHERE home_team_wins IS NOT NULL)
+SELECT g.home_team_id AS team_id, l.arena, count(*) AS home_games, count(*) FILTER (WHERE home_team_wins = 1) AS home_wins,
+       CAST(sum(l.arenacapacity) AS BIGINT) AS seats, min(game_date_est) AS first_game, max(game_date_est) AS last_game
+FROM g ASOF LEFT JOIN l ON g.home_team_id = l.team_id AND g.game_date_est >= l.load_date
+GROUP BY g.home_team_id, l.arena"""

@@ -16,6 +16,11 @@ def user_sessions(spark: SparkSession, data_dir: str, idle_seconds: int = 1800)
     return sessions.user_sessions(funnel_hits(hits(spark, data_dir)), idle_seconds)
 
 
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visitors go next from every page, and how often their visit ends there."""
+    return sessions.page_flow(funnel_hits(hits(spark, data_dir)))
+
+
 def logged_out_hit_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged-out hit with the user last seen on its device."""
     return sessions.last_seen_users(hits(spark, data_dir))
@@ -80,3 +85,11 @@ changes AS (SELECT *, active_users - coalesce(lag(active_users) OVER (PARTITION
                       AS added_users FROM totals)
 SELECT event_date, load_date, added_users, active_users FROM changes
 WHERE added_users > 0 AND load_date > DATE '1900-01-01'"""
+
+PAGE_FLOW_SQL = f"""
+WITH {VALID_HITS_CTE},
+h AS (SELECT DISTINCT user_id, url, ts FROM valid_hits WHERE user_id IS NOT NULL),
+n AS (SELECT url, CASE WHEN lead(ts) OVER w - ts < INTERVAL 30 MINUTE THEN lead(url) OVER w END AS next_url
+      FROM h WINDOW w AS (PARTITION BY user_id ORDER BY ts, url))
+SELECT url, next_url, count(*) AS hits, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY url) AS pct
+FROM n GROUP BY url, next_url"""

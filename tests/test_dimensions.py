@@ -25,6 +25,7 @@ CASES = [
     (actors.actor_films_yearly_snapshot_audit, actors.ACTOR_FILMS_YEARLY_SNAPSHOT_AUDIT_SQL),
     (actors.film_cast_tiers, actors.FILM_CAST_TIERS_SQL),
     (teams.team_vertices_history, teams.TEAM_VERTICES_HISTORY_SQL),
+    (teams.home_record_by_arena, teams.HOME_RECORD_BY_ARENA_SQL),
 ]
 
 

@@ -9,6 +9,7 @@ from tests.reference import assert_same_rows
 CASES = [
     (plans.user_sessions, plans.USER_SESSIONS_SQL),
     (plans.logged_out_hit_users, plans.LOGGED_OUT_HIT_USERS_SQL),
+    (plans.page_flow, plans.PAGE_FLOW_SQL),
     (plans.signup_sources, plans.SIGNUP_SOURCES_SQL),
     (plans.daily_active_revisions, plans.DAILY_ACTIVE_REVISIONS_SQL),
 ]
@@ -50,3 +51,10 @@ def test_first_source_settles_ties_by_name(spark):
             (1, None, None, "/", "2023-01-01 10:00:01"), (2, None, "x://?q=://c", "/signup ", "2023-01-01 10:00:00")]
     got = sorted(map(tuple, acquisition.first_touch_sources(_hits(spark, rows)).collect()))
     assert got == [("", 1, 0, 0.0), ("b.example", 1, 1, 100.0)]
+
+
+def test_page_flow_reads_the_hits_once(spark, sf0001):
+    df = plans.page_flow(spark, sf0001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
