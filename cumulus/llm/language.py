@@ -9,6 +9,9 @@ distance possible where the profile lacks it.  The nearest profile wins.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +24,7 @@ from cumulus.llm.batches import by_text_size
 
 UNKNOWN = "und"
 _SLICE = 1_000_000  # characters counted at once
+_BLANK = re.compile(r"\s")
 _POINT = 21  # bits of a Unicode code point; three of them make the key of an n-gram
 
 
@@ -32,12 +36,35 @@ class Profiles:
     length: int
 
 
-def ngram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Arrays of text number, n-gram key and count, ordered by text and key.
+def ngram_counts(texts: list[str], most: int = _SLICE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Arrays of text number, n-gram key and count, ordered by text.
 
     Everything but letters separates words, case does not matter, and n-grams
-    do not reach across words.
+    do not reach across words.  Texts longer than ``most`` characters are counted in
+    parts that end at a blank, so what they take doesn't grow with their length.
     """
+    if all(len(text) <= most for text in texts):
+        return _counted(texts)
+    found = []
+    for number, text in enumerate(texts):
+        totals: Counter[int] = Counter()
+        for part in _parts(text, most):
+            _, grams, counts = _counted([part])
+            totals.update(dict(zip(grams.tolist(), counts.tolist())))
+        found += [(number, gram, totals[gram]) for gram in sorted(totals)]
+    return tuple(np.array(found, dtype=np.int64).reshape(-1, 3).T)
+
+
+def _parts(text: str, most: int) -> Iterator[str]:
+    start = 0
+    while start < len(text):
+        blank = _BLANK.search(text, min(start + most, len(text)))
+        end = blank.end() if blank else len(text)
+        yield text[start:end]
+        start = end
+
+
+def _counted(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lowered = [t.lower() for t in texts]
     points = np.frombuffer(" ".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), dtype="<u4")
     seen = np.zeros(0x110000, dtype=bool)

@@ -89,23 +89,33 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at] @ weight, -30, 30))))
 
 
-def fit(docs: DataFrame, documents: int = 4000, max_chars: int = 20_000, rounds: int = 200) -> Scorer:
-    """Label all documents weakly, then fit the scorer on a repeatable sample of them."""
+def fit(docs: DataFrame, documents: int = 4000, rounds: int = 200) -> Scorer:
+    """Label all documents weakly, then fit the scorer on a repeatable sample of ``documents`` of them.
+
+    Texts of any length may be drawn.  Spark turns them into hashed features, whose
+    number is bounded, so the driver never holds the texts.
+    """
     @F.pandas_udf("array<int>")
     def cast_votes(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: list(votes(t)))
 
+    @F.pandas_udf("at array<int>, weight array<float>")
+    def hashed(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([features(t) for t in texts], columns=["at", "weight"])
+
     counted = docs.select(cast_votes("text").alias("votes")).groupBy("votes").count().collect()  # at most 3**6 rows
     good = estimate({tuple(r["votes"]): r["count"] for r in counted}) if counted else {}
-    chosen = docs.where(F.length("text") <= max_chars).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(documents)
-    texts = sorted(r.text for r in docs.where(F.length("text") <= max_chars).join(
-        F.broadcast(chosen.distinct()), "doc_id").select("text").collect())
-    if not texts:
+    chosen = docs.where(F.col("text").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(documents)
+    drawn = (docs.where(F.col("text").isNotNull()).join(F.broadcast(chosen.distinct()), "doc_id")
+             .select(cast_votes("text").alias("votes"), hashed("text").alias("found")).select("votes", "found.*").toPandas())
+    if drawn.empty:
         return Scorer(np.zeros(_SIZE), 0.0)
-    target = np.array([good[votes(t)] for t in texts])
-    rows = [features(t) for t in texts]
-    at, weight = (np.concatenate(x) for x in zip(*rows))
-    owner = np.repeat(np.arange(len(rows)), [len(a) for a, _ in rows])
+    # The same order whatever task a document came from, so that a repeated fit gives the same scorer.
+    rows = sorted(zip(drawn["votes"].map(tuple), drawn["at"].map(tuple), drawn["weight"].map(tuple)))
+    target = np.array([good[cast] for cast, *_ in rows])
+    at = np.concatenate([np.array(row, dtype=np.int32) for _, row, _ in rows])
+    weight = np.concatenate([np.array(row, dtype=float) for *_, row in rows])
+    owner = np.repeat(np.arange(len(rows)), [len(row) for _, row, _ in rows])
     weights, bias, speed = np.zeros(_SIZE), 0.0, np.full(_SIZE, 1e-6)
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(bias + np.bincount(owner, weights[at] * weight, len(rows)), -30, 30)))

@@ -5,10 +5,11 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cumulus.llm import packing, pii
+from cumulus.llm import language, packing, pii, quality
 from cumulus.llm.queries import rank_file
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
@@ -42,3 +43,20 @@ def test_long_blanks_have_the_ids_of_the_tokenizers_library(text):
         encode = packing.encoder(ranks.read())
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_ngrams_counted_in_parts_equal_those_of_the_whole():
+    random.seed(4)
+    texts = ["".join(random.choices("abcÉΣ  .'1\n", k=k)) for k in (0, 5, 300, 900)] + ["x" * 400, " " * 400]
+    whole, parts = (sorted(np.transpose(language.ngram_counts(texts, most)).tolist()) for most in (10_000, 50))
+    assert whole == parts
+
+
+def test_quality_learns_from_long_texts(spark):
+    random.seed(6)
+    words = ["".join(random.choices("aeioulnrst", k=random.randint(3, 8))) for _ in range(20_000)]
+    good = [". ".join(" ".join(random.choices(words, k=9)).capitalize() for _ in range(600)) + "." for _ in range(30)]
+    poor = [" ".join(w.upper() + "###" for w in random.choices(words, k=4000)) for _ in range(30)]
+    assert min(map(len, good + poor)) > 20_000
+    scorer = quality.fit(spark.createDataFrame(list(enumerate(good + poor)), "doc_id long, text string"))
+    assert min(map(scorer.score, good)) > 0.5 > max(map(scorer.score, poor))
