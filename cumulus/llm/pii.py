@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.session import shared_root
+
 KINDS = ("email", "ip", "card", "phone", "identifier")
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 Span = tuple[str, int, int]
@@ -112,6 +114,8 @@ def learn_patterns(docs: DataFrame, confidence: float = 0.9, seeds: int = 8, rou
     ``rounds`` rounds.  The result is a model of bounded size: should more than
     ``most`` patterns qualify, the best supported ones are kept.
     """
+    shared_root(docs.sparkSession)
+
     @F.pandas_udf("array<struct<pattern: string, instance: string, seed: int>>")
     def seen(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [(pattern, t[start:end], int(seed))

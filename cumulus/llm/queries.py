@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cumulus.llm import (concatenation, fingerprints, language, lm_score, mixing, packing, pii, quality, simhash,
                          toxicity, vectors, whitening)
+from cumulus.session import shared_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,6 +72,7 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mix_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain probabilities of every document and the rate at which the target mix takes it."""
+    shared_root(spark)
     documents = mixing.described(_table(spark, data_dir, "documents")).checkpoint()
     mix = mixing.fit(documents, domain_labels(_table(spark, data_dir, "labels")), DOMAIN_SHARES, whole="high")
     known = documents.select("doc_id", "tokens", mix.posteriors(F.col("features")).alias("p"))

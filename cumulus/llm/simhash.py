@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cumulus.llm.tiles import compared, tiles
 from cumulus.operators.components import link_components
+from cumulus.session import shared_root
 
 _CELL = 100  # counts of a part are at most 64, so two decimal digits each
 
@@ -74,6 +75,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, tile: in
     empty and blank texts share the fingerprint 0 and are linked like any
     other.  Rows with a null ``doc_id`` keep the component of their equals.
     """
+    shared_root(docs.sparkSession)
     prints = docs.select(F.col("doc_id").cast("long"), fingerprint("text", shingle).alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint()
     known = distinct.where(F.col("id").isNotNull())

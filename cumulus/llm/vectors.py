@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cumulus.llm.tiles import compared, tiles
 from cumulus.operators.components import link_components
+from cumulus.session import shared_root
 
 _BLOCK = 2048
 
@@ -122,6 +123,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, recall: floa
     compared once and counted in full.  The codebooks are fitted on at most
     ``sample`` vectors; all vectors are indexed.
     """
+    shared_root(embeddings.sparkSession)
     units = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), _unit("embedding").alias("unit"))
     width = units.groupBy(F.size("unit").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
     if width is None:
