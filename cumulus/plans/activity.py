@@ -30,7 +30,8 @@ def user_devices_cumulated_backfill(spark: SparkSession, data_dir: str, through=
     store = store_for(spark, "user_devices_cumulated", store)
     activity = computed_once(pair_activity(spark, data_dir, through))
     end = as_date(through) if through is not None else last_value(activity, "active_date")
-    store.replace_partitions(act.datelist_backfill(activity, end), "user_devices_cumulated", "active_dt")
+    store.replace_partitions(act.datelist_backfill(activity, end, by_span=True), "user_devices_cumulated", "active_dt",
+                             gathered=True)
     return store.read("user_devices_cumulated", USER_DEVICES_CUMULATED)
 
 

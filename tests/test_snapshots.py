@@ -53,3 +53,8 @@ def test_spans_make_the_same_days(spark, since):
         plain, spans = make(frame, end, since=since), make(frame, end, since=since, by_span=True)
         assert plain.columns == spans.columns
         assert sorted(map(str, plain.collect())) == sorted(map(str, spans.collect()))
+
+
+def test_date_lists_are_written_without_moving_daily_rows(spark, sf0001, written):
+    activity.user_devices_cumulated_backfill(spark, sf0001)
+    assert len(written) == 1 and not _made_before_moved(written[0])
