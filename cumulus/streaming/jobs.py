@@ -128,8 +128,8 @@ def maintain_growth(spark: SparkSession, source: str, store: TableStore, max_fil
             first = min(first, dt.date.fromisoformat(stored[-1]) + dt.timedelta(days=1))
         user_days = store.read("user_days", USER_DAYS_SCHEMA)
         last = user_days.agg(F.max("active_date")).first()[0]
-        restated = gr.growth_accounting_backfill(user_days, last, since=first)
-        store.replace_partitions(restated, "users_growth_accounting", "date")
+        restated = gr.growth_accounting_backfill(user_days, last, since=first, by_span=True)
+        store.replace_partitions(restated, "users_growth_accounting", "date", gathered=True)
 
     q = (raw.writeStream.foreachBatch(merge).option("checkpointLocation", _checkpoint(store, "growth"))
          .trigger(availableNow=True).start())

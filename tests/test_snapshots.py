@@ -58,3 +58,11 @@ def test_spans_make_the_same_days(spark, since):
 def test_date_lists_are_written_without_moving_daily_rows(spark, sf0001, written):
     activity.user_devices_cumulated_backfill(spark, sf0001)
     assert len(written) == 1 and not _made_before_moved(written[0])
+
+
+def test_growth_stream_restates_without_moving_daily_rows(spark, tmp_path, written):
+    folder = os.path.join(tmp_path, "hits")
+    rows = [(1, 7, None, "h", "/", f"2023-01-{day:02d} 10:00:00") for day in (1, 20)]  # made-up hits
+    spark.createDataFrame(rows, WEB_EVENTS).coalesce(1).write.parquet(folder)
+    assert jobs.maintain_growth(spark, folder, store_for(spark, "growth-spans")).count() == 20
+    assert len(written) == 1 and not _made_before_moved(written[0])
