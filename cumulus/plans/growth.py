@@ -30,17 +30,18 @@ def daily_user_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.daily_hit_counts(hits(spark, data_dir))
 
 
-def growth_rows(spark: SparkSession, data_dir: str, through=None, churn_first: bool = False) -> DataFrame:
+def growth_rows(spark: SparkSession, data_dir: str, through=None, churn_first: bool = False,
+                by_span: bool = False) -> DataFrame:
     """Growth-accounting rows for every user and day (not written)."""
     user_days = _user_days(spark, data_dir, through)
-    return gr.growth_accounting_backfill(user_days, _end(user_days, through), churn_first=churn_first)
+    return gr.growth_accounting_backfill(user_days, _end(user_days, through), churn_first=churn_first, by_span=by_span)
 
 
 def growth_accounting_backfill(spark: SparkSession, data_dir: str, through=None,
                                store: TableStore | None = None) -> DataFrame:
     """The daily growth-accounting table, one partition per date."""
     store = store_for(spark, TABLE, store)
-    store.replace_partitions(growth_rows(spark, data_dir, through), TABLE, "date")
+    store.replace_partitions(growth_rows(spark, data_dir, through, by_span=True), TABLE, "date", gathered=True)
     return store.read(TABLE, USERS_GROWTH_ACCOUNTING)
 
 

@@ -66,3 +66,8 @@ def test_growth_stream_restates_without_moving_daily_rows(spark, tmp_path, writt
     spark.createDataFrame(rows, WEB_EVENTS).coalesce(1).write.parquet(folder)
     assert jobs.maintain_growth(spark, folder, store_for(spark, "growth-spans")).count() == 20
     assert len(written) == 1 and not _made_before_moved(written[0])
+
+
+def test_growth_table_is_written_without_moving_daily_rows(spark, sf0001, written):
+    growth.growth_accounting_backfill(spark, sf0001)
+    assert len(written) == 1 and not _made_before_moved(written[0])
