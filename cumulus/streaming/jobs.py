@@ -20,6 +20,7 @@ from cumulus.operators.cleaning import drop_copies, typed_hits
 from cumulus.sources import TableStore, stream_source
 from cumulus.sources.schemas import (DEVICE_HITS_DASHBOARD, GAME_DETAILS, HITS, USERS_GROWTH_ACCOUNTING,
                                      WEB_EVENTS)
+from cumulus.sources.store import unsorted_partitions
 
 ACTIVITY_SCHEMA = "user_id string, browser_type string, active_date date"
 USER_DAYS_SCHEMA = "user_id string, active_date date"
@@ -42,19 +43,21 @@ def ingest_hits(spark: SparkSession, source: str, store: TableStore, max_files:
     """Stream raw hits into the day-partitioned hits table; invalid rows to a quarantine.
 
     Both outputs are file sinks, whose commit logs make every source row land
-    at most once however often the job stops and restarts.
+    at most once however often the job stops and restarts.  Tasks keep a file
+    open per day, so none has to sort all its hits by day.
     """
     raw = stream_source(spark, source, WEB_EVENTS, max_files)
     valid = typed_hits(raw)
     invalid = raw.where(parse_event_time("event_time").isNull())
-    q1 = (valid.writeStream.format("parquet").partitionBy("event_date")
-          .option("path", store.path("hits")).option("checkpointLocation", _checkpoint(store, "hits"))
-          .trigger(availableNow=True).start())
-    q2 = (invalid.writeStream.format("parquet").option("path", store.path("hits_quarantine"))
-          .option("checkpointLocation", _checkpoint(store, "hits_quarantine"))
-          .trigger(availableNow=True).start())
-    _await(q1)
-    _await(q2)
+    with unsorted_partitions(spark):  # every batch of the sink looks the setting up
+        q1 = (valid.writeStream.format("parquet").partitionBy("event_date")
+              .option("path", store.path("hits")).option("checkpointLocation", _checkpoint(store, "hits"))
+              .trigger(availableNow=True).start())
+        q2 = (invalid.writeStream.format("parquet").option("path", store.path("hits_quarantine"))
+              .option("checkpointLocation", _checkpoint(store, "hits_quarantine"))
+              .trigger(availableNow=True).start())
+        _await(q1)
+        _await(q2)
     return spark.read.schema(HITS).parquet(store.path("hits"))
 
 

@@ -71,3 +71,11 @@ def test_growth_stream_restates_without_moving_daily_rows(spark, tmp_path, writt
 def test_growth_table_is_written_without_moving_daily_rows(spark, sf0001, written):
     growth.growth_accounting_backfill(spark, sf0001)
     assert len(written) == 1 and not _made_before_moved(written[0])
+
+
+def test_hit_stream_keeps_files_open_instead_of_sorting(spark, sf0001, monkeypatch):
+    key, seen, wait = "spark.sql.maxConcurrentOutputFileWriters", [], jobs._await
+    before = spark.conf.get(key, None)
+    monkeypatch.setattr(jobs, "_await", lambda query: (wait(query), seen.append(int(spark.conf.get(key, "0")))))
+    jobs.ingest_hits(spark, os.path.join(sf0001, "web_events.parquet"), store_for(spark, "open-files"))
+    assert min(seen) > 0 and spark.conf.get(key, None) == before
