@@ -85,17 +85,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, node: str, damping: float = 0.8
 
 
 def hop_distances(members: DataFrame, node: str, group: str, source) -> DataFrame:
-    """Breadth-first hop counts from ``source`` through shared groups (source at 0)."""
+    """Breadth-first hop counts from ``source`` through shared groups (source at 0).
+
+    The joins merge sorted partitions: a broadcast would send the memberships
+    through the driver again in every step.
+    """
     shared_root(members.sparkSession)
-    m = members.select(node, group).distinct().checkpoint()
+    m = members.select(node, group).distinct().checkpoint().hint("merge")
     visited = m.where(F.col(node) == F.lit(source)).select(node).distinct().withColumn("hops", F.lit(0))
     visited = visited.checkpoint()
     frontier = visited.select(node)
     used_groups = m.limit(0).select(group)
     for hop in count(1):  # ends when nobody new is reached
-        groups = m.join(frontier, node).select(group).distinct().join(used_groups, group, "left_anti")
+        groups = m.join(frontier, node).select(group).distinct().hint("merge").join(used_groups, group, "left_anti")
         groups = groups.checkpoint()
-        reached = (m.join(groups, group).select(node).distinct()
+        reached = (m.join(groups, group).select(node).distinct().hint("merge")
                    .join(visited.select(node), node, "left_anti").checkpoint())
         if reached.isEmpty():
             break

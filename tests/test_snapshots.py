@@ -79,3 +79,12 @@ def test_hit_stream_keeps_files_open_instead_of_sorting(spark, sf0001, monkeypat
     monkeypatch.setattr(jobs, "_await", lambda query: (wait(query), seen.append(int(spark.conf.get(key, "0")))))
     jobs.ingest_hits(spark, os.path.join(sf0001, "web_events.parquet"), store_for(spark, "open-files"))
     assert min(seen) > 0 and spark.conf.get(key, None) == before
+
+
+def test_distances_send_no_table_through_the_driver(spark):
+    members = spark.createDataFrame([(p, g) for g in range(3) for p in (g, g + 1)], "p long, g long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast fails
+    try:
+        assert {r.p: r.hops for r in network.hop_distances(members, "p", "g", 0).collect()} == {p: p for p in range(4)}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
