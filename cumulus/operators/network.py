@@ -14,6 +14,7 @@ rather than the whole chain.
 from __future__ import annotations
 
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from cumulus.operators.components import link_components
 from cumulus.session import shared_root
 
+MEMBERS_PER_TASK = 50_000
+
 
 def connected_components(members: DataFrame, node: str, group: str) -> DataFrame:
     """Smallest reachable node id per node, through shared groups, with component sizes.
@@ -39,11 +42,21 @@ def connected_components(members: DataFrame, node: str, group: str) -> DataFrame
 
 
 def undirected_pairs(members: DataFrame, node: str, group: str) -> DataFrame:
-    """Distinct ``(src, dst)`` in both directions for nodes sharing a group."""
-    m = members.select(node, group).distinct()
-    a = m.select(F.col(node).alias("src"), F.col(group).alias("_g"))
-    b = m.select(F.col(node).alias("dst"), F.col(group).alias("_g"))
-    return a.join(b, "_g").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    """Distinct ``(src, dst)`` in both directions for nodes sharing a group.
+
+    A membership yields as many pairs as its group has members, so the number
+    of tasks follows the number of memberships: a task holds the pairs of about
+    ``MEMBERS_PER_TASK`` of them, however large the table.  Each pair is made
+    once and turned round at the end.
+    """
+    shared_root(members.sparkSession)
+    m = members.select(node, group).distinct().checkpoint()
+    tasks = max(ceil(m.count() / MEMBERS_PER_TASK), 1)
+    a = m.select(F.col(node).alias("src"), F.col(group).alias("_g")).repartition(tasks, "_g")
+    b = m.select(F.col(node).alias("dst"), F.col(group).alias("_g")).repartition(tasks, "_g")
+    once = (a.hint("merge").join(b, "_g").where(F.col("src") < F.col("dst")).select("src", "dst")
+            .repartition(tasks, "src", "dst").distinct())
+    return once.unionByName(once.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, node: str, damping: float = 0.85,

@@ -88,3 +88,11 @@ def test_distances_send_no_table_through_the_driver(spark):
         assert {r.p: r.hops for r in network.hop_distances(members, "p", "g", 0).collect()} == {p: p for p in range(4)}
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_pairs_are_made_in_more_tasks_for_more_members(spark, monkeypatch):
+    monkeypatch.setattr(network, "MEMBERS_PER_TASK", 2, raising=False)
+    members = spark.createDataFrame([(p, g) for g in range(20) for p in (g, g + 1)], "p long, g long")
+    pairs = network.undirected_pairs(members, "p", "g")
+    assert sorted(map(tuple, pairs.collect())) == sorted([(p, p + 1) for p in range(20)] + [(p + 1, p) for p in range(20)])
+    assert "], 20" in _plan(pairs)
